@@ -81,8 +81,10 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
-    Model kernels run in Python workers; when the package is not installed on the executors,
-    a zip of it is added with ``addPyFile`` (written to the shared work folder).
+    Model kernels run in Python workers. With a local work folder (a local or test session)
+    a zip of the package is written there and added with ``addPyFile``. When the work folder
+    is remote storage (``hdfs://``, ``s3a://`` ...), the package is expected on the executors
+    already, shipped at submit time with ``--py-files`` or installed in their environment.
     """
     sc = spark.sparkContext
     app = sc.applicationId
@@ -94,6 +96,9 @@ def ship_package(spark: SparkSession) -> None:
     target_dir = table_path(spark, "package")
     if target_dir.startswith("file:"):
         target_dir = target_dir[len("file:"):]
+    elif "://" in target_dir:
+        _SHIPPED.add(app)
+        return
     os.makedirs(target_dir, exist_ok=True)
     archive = os.path.join(target_dir, "foldwise.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
