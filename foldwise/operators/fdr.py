@@ -37,6 +37,11 @@ def independent_filter(df: DataFrame, family: list[str], alpha: float = 0.1, n_t
     Cutoffs are the quantiles of ``filter_col`` at ``n_theta`` equally spaced probabilities from
     the share of zero means up to 0.95. Features with ``filter_col >= cutoff`` are adjusted
     together; ties between cutoffs go to the lowest. Adds ``filter_threshold``.
+
+    The rejections at one cutoff are ``max{r : n p_(r) / r < alpha}``, with ``n`` the tested
+    features kept by it. Only p-values below ``alpha`` can satisfy that, and their ranks do not
+    depend on the larger ones, so only those features are evaluated at every cutoff; ``n`` is a
+    map-side count. BH runs once in full, at the chosen cutoff.
     """
     stats = df.groupBy(*family).agg(
         F.avg((F.col(filter_col) == 0).cast("double")).alias("_lower")
@@ -51,14 +56,25 @@ def independent_filter(df: DataFrame, family: list[str], alpha: float = 0.1, n_t
         ).alias("_k", "_theta"),
     )
     cuts = _cutoffs(df, thetas, family, filter_col)
-    expanded = df.join(cuts, family).filter(F.col(filter_col) >= F.col("_cutoff"))
-    adjusted = adjust_fdr(expanded, [*family, "_k"], p=p, out="_q")
-    rejections = adjusted.groupBy(*family, "_k").agg(F.count(F.when(F.col("_q") < alpha, True)).alias("_rej"))
+    # Cutoffs are one row per family and theta: a small table, whatever the feature count.
+    kept = df.select(*family, filter_col, p).join(cuts.select(*family, "_k", "_cutoff"), family).filter(
+        F.col(filter_col) >= F.col("_cutoff"))
+    sizes = kept.groupBy(*family, "_k").agg(F.count(p).alias("_n"))
+    small = df.filter(F.col(p) < alpha).select(*family, "feature_id", filter_col, p).join(
+        cuts.select(*family, "_k", "_cutoff"), family).filter(F.col(filter_col) >= F.col("_cutoff"))
+    w = Window.partitionBy(*family, "_k").orderBy(F.col(p).asc(), F.col("feature_id").asc())
+    ranked = small.withColumn("_r", F.row_number().over(w)).join(sizes, [*family, "_k"])
+    passing = ranked.filter(F.col("_n") * F.col(p) / F.col("_r") < alpha).groupBy(*family, "_k").agg(
+        F.max("_r").alias("_rej"))
+    rejections = sizes.join(passing, [*family, "_k"], "left").select(
+        *family, "_k", F.coalesce(F.col("_rej"), F.lit(0)).alias("_rej"))
     best = rejections.groupBy(*family).agg(
         F.min_by("_k", F.struct(-F.col("_rej"), F.col("_k"))).alias("_k")
     )
-    chosen = adjusted.join(best, [*family, "_k"], "left_semi").select(*family, "feature_id", F.col("_q").alias(out))
     threshold = cuts.join(best, [*family, "_k"]).select(*family, F.col("_cutoff").alias("filter_threshold"))
+    at_best = df.select(*family, "feature_id", filter_col, p).join(threshold, family).filter(
+        F.col(filter_col) >= F.col("filter_threshold"))
+    chosen = adjust_fdr(at_best, family, p=p, out=out).select(*family, "feature_id", out)
     return df.join(chosen, [*family, "feature_id"], "left").join(threshold, family, "left")
 
 

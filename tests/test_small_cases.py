@@ -127,3 +127,62 @@ def test_weighted_quantile_matches_bruteforce(spark):
 
     want = (1 - (pos % 1)) * q(lo) + (pos % 1) * q(hi)
     assert abs(got - want) < 1e-12
+
+
+def _bh(p):
+    """Benjamini-Hochberg by the definition, ties broken by position."""
+    n = len(p)
+    order = np.argsort(p, kind="stable")
+    q = np.empty(n)
+    running = 1.0
+    for r in range(n, 0, -1):
+        i = order[r - 1]
+        running = min(running, n * p[i] / r)
+        q[i] = running
+    return q
+
+
+def _independent_filter_bruteforce(means, ps, alpha=0.1, n_theta=50):
+    """Every cutoff evaluated in full: BH on the features at or above it, most rejections win."""
+    means = np.asarray(means, dtype=float)
+    lower = float(np.mean(means == 0))
+    upper = 0.95 if lower < 0.95 else 1.0
+    best = None
+    for k in range(n_theta):
+        theta = lower + (upper - lower) * k / (n_theta - 1)
+        cut = float(np.quantile(means, theta))
+        keep = [i for i in range(len(means)) if means[i] >= cut and ps[i] is not None]
+        q = _bh(np.array([ps[i] for i in keep])) if keep else np.array([])
+        rej = int(np.sum(q < alpha))
+        if best is None or rej > best[0]:
+            best = (rej, cut, dict(zip(keep, q)))
+    return best
+
+
+def test_independent_filter_matches_bruteforce(spark):
+    rng = np.random.default_rng(11)
+    rows, want = [], {}
+    for fam in range(4):
+        n = 150
+        means = np.round(rng.gamma(0.6, 40, n), 2)
+        means[rng.uniform(size=n) < 0.15] = 0.0
+        means[:3] = means[3]  # tied means at a possible cutoff
+        signal = rng.uniform(size=n) < 0.25
+        ps = np.where(signal, rng.uniform(size=n) ** 6, rng.uniform(size=n)).tolist()
+        ps = [None if (i % 17 == 0) else p for i, p in enumerate(ps)]
+        if fam == 3:
+            ps = [None if p is None else 0.5 + p / 2 for p in ps]  # nothing to reject
+        rej, cut, q = _independent_filter_bruteforce(means, ps)
+        for i in range(n):
+            rows.append((f"fam{fam}", f"g{i:03d}", float(means[i]), ps[i]))
+            want[(f"fam{fam}", f"g{i:03d}")] = (q.get(i), cut)
+    df = spark.createDataFrame(rows, "fam string, feature_id string, base_mean double, p_value double")
+    got = fdr.independent_filter(df, ["fam"], alpha=0.1).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        q, cut = want[(r.fam, r.feature_id)]
+        assert r.filter_threshold == pytest.approx(cut, rel=1e-12, abs=1e-12)
+        if q is None:
+            assert r.p_adj is None
+        else:
+            assert r.p_adj == pytest.approx(q, rel=1e-12)
