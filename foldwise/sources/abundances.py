@@ -44,22 +44,32 @@ def select_samples(samples: DataFrame, column: str, value: str) -> DataFrame:
 
 
 def _keyed_rows(rows: DataFrame, samples: DataFrame, key: list[str], values: list[str]) -> Ingest:
-    """Attach rows to samples by directory; exact copies once; a key with two rows rejected."""
-    distinct = rows.distinct()
-    joined = distinct.join(
-        samples.select("sample_id", F.col("path").alias("sample_dir")), "sample_dir", "inner"
-    ).withColumnRenamed("target_id", "feature_id")
+    """Attach rows to samples by directory; exact copies once; a key with two rows rejected.
+
+    One aggregation per key decides both: a key is clean when every value column is either
+    NULL in all its rows or, with no NULL, has one value (minimum equals maximum), that is when
+    its rows are exact copies. Partial aggregation absorbs copies before the shuffle, so the
+    largest table is shuffled once, and a hot directory spreads over its keys.
+    """
+    dirs = samples.select("sample_id", F.col("path").alias("sample_dir"))
+    joined = rows.join(dirs, "sample_dir", "inner").withColumnRenamed("target_id", "feature_id")
     full_key = ["sample_id", *key]
-    counted = joined.groupBy(*full_key).agg(
-        F.count(F.lit(1)).alias("n_rows"), *[F.first(v).alias(v) for v in values]
-    )
-    good = counted.filter(F.col("n_rows") == 1).select(*full_key, *values)
-    bad = counted.filter(F.col("n_rows") > 1).select(*full_key)
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for v in values:
+        aggs += [F.min(v).alias(v), F.max(v).alias(f"_max_{v}"), F.count(v).alias(f"_cnt_{v}")]
+    counted = joined.groupBy(*full_key).agg(*aggs)
+    clean = F.lit(True)
+    for v in values:
+        one_value = (F.col(f"_cnt_{v}") == F.col("_n")) & (F.col(v) == F.col(f"_max_{v}"))
+        clean = clean & ((F.col(f"_cnt_{v}") == 0) | one_value)
+    counted = counted.withColumn("_clean", clean)
+    good = counted.filter("_clean").select(*full_key, *values)
+    bad = counted.filter(~F.col("_clean")).select(*full_key)
     conflicting = joined.join(bad, full_key).select(
         "sample_dir", *full_key, *values, F.lit("conflicting_rows").alias("reason")
-    )
+    ).distinct()
     orphan = (
-        distinct.join(samples.select(F.col("path").alias("sample_dir")), "sample_dir", "left_anti")
+        rows.join(samples.select(F.col("path").alias("sample_dir")), "sample_dir", "left_anti").distinct()
         .withColumnRenamed("target_id", "feature_id")
         .select("sample_dir", F.lit(None).cast("string").alias("sample_id"), *key, *values,
                 F.lit("directory_without_sample").alias("reason"))

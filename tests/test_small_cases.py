@@ -186,3 +186,25 @@ def test_independent_filter_matches_bruteforce(spark):
             assert r.p_adj is None
         else:
             assert r.p_adj == pytest.approx(q, rel=1e-12)
+
+
+def test_bootstrap_ingest_keeps_copies_once_and_rejects_differing_rows(spark):
+    from foldwise.sources.abundances import read_bootstraps
+
+    sheet = spark.createDataFrame([("S1", "q/S1"), ("S2", "q/S2")], "sample_id string, path string")
+    rows = [
+        ("q/S1", 0, "T1", 5.0, 10.0), ("q/S1", 0, "T1", 5.0, 10.0),  # exact copy: kept once
+        ("q/S1", 0, "T2", 1.0, 2.0), ("q/S1", 0, "T2", 1.5, 2.0),  # differing rows: rejected
+        ("q/S1", 1, "T1", 6.0, None), ("q/S1", 1, "T1", 6.0, 3.0),  # NULL against a value: rejected
+        ("q/S2", 0, "T1", 0.0, None), ("q/S2", 0, "T1", 0.0, None),  # copies with a NULL: kept once
+        ("q/S2", 1, "T1", 2.0, 4.0),
+        ("q/S9", 0, "T1", 1.0, 1.0),  # a folder no sheet row names
+    ]
+    df = spark.createDataFrame(rows, "sample_dir string, bootstrap_id int, target_id string, est_counts double, tpm double")
+    ing = read_bootstraps(sheet, df)
+    got = sorted(tuple(r) for r in ing.clean.select("sample_id", "bootstrap_id", "feature_id", "est_counts", "tpm").collect())
+    assert got == [("S1", 0, "T1", 5.0, 10.0), ("S2", 0, "T1", 0.0, None), ("S2", 1, "T1", 2.0, 4.0)]
+    rej = sorted((r.reason, r.sample_dir, r.bootstrap_id, r.feature_id, r.est_counts) for r in ing.rejected.collect())
+    assert rej == [("conflicting_rows", "q/S1", 0, "T2", 1.0), ("conflicting_rows", "q/S1", 0, "T2", 1.5),
+                   ("conflicting_rows", "q/S1", 1, "T1", 6.0), ("conflicting_rows", "q/S1", 1, "T1", 6.0),
+                   ("directory_without_sample", "q/S9", 0, "T1", 1.0)]
