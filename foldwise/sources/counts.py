@@ -62,17 +62,23 @@ def read_counts(sheet: DataFrame, lines: DataFrame) -> CountIngest:
         clean("feature_id").alias("feature_id"),
         F.col("raw_count").cast("bigint").alias("raw_count"),
     )
-    features = tidy.filter(F.col("feature_id").isNotNull() & ~F.col("feature_id").startswith("__")).distinct()
+    features = tidy.filter(F.col("feature_id").isNotNull() & ~F.col("feature_id").startswith("__"))
     joined = features.join(
         samples.select("sample_id", F.col("path").alias("file_name")), "file_name", "inner"
     )
+    # One aggregation per key: its lines are exact copies when every count is present and
+    # the smallest equals the largest, or when every count is missing. Copies are absorbed
+    # by partial aggregation before the one shuffle.
     keyed = joined.groupBy("sample_id", "feature_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count("raw_count").alias("n_readable"),
         F.min("raw_count").alias("min_count"),
         F.max("raw_count").alias("raw_count"),
     )
-    good = (F.col("n_lines") == 1) & (F.col("n_readable") == 1) & (F.col("min_count") >= 0)
+    one_line = ((F.col("n_readable") == F.col("n_lines")) & (F.col("min_count") == F.col("raw_count"))) | (
+        F.col("n_readable") == 0)
+    good = (F.col("n_readable") == F.col("n_lines")) & (F.col("min_count") == F.col("raw_count")) & (
+        F.col("min_count") >= 0)
     counts = (
         keyed.filter(good)
         .select("sample_id", "feature_id", "raw_count")
@@ -81,19 +87,19 @@ def read_counts(sheet: DataFrame, lines: DataFrame) -> CountIngest:
     bad_keys = keyed.filter(~good).select(
         "sample_id",
         "feature_id",
-        F.when(F.col("n_lines") > 1, "conflicting_lines")
+        F.when(~one_line, "conflicting_lines")
         .when(F.col("n_readable") == 0, "unreadable_count")
         .otherwise("negative_count")
         .alias("reason"),
     )
     rejected_keys = joined.join(bad_keys, ["sample_id", "feature_id"]).select(
         "file_name", "feature_id", "raw_count", "sample_id", "reason"
-    )
+    ).distinct()
     summary = tidy.filter(F.col("feature_id").isNull() | F.col("feature_id").startswith("__")).select(
         "file_name", "feature_id", "raw_count", F.lit(None).cast("string").alias("sample_id"),
         F.when(F.col("feature_id").isNull(), "no_feature_id").otherwise("summary_row").alias("reason"),
     )
-    unknown = features.join(samples.select(F.col("path").alias("file_name")), "file_name", "left_anti").select(
+    unknown = features.join(samples.select(F.col("path").alias("file_name")), "file_name", "left_anti").distinct().select(
         "file_name", "feature_id", "raw_count", F.lit(None).cast("string").alias("sample_id"),
         F.lit("unknown_file").alias("reason"),
     )

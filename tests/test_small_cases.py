@@ -208,3 +208,20 @@ def test_bootstrap_ingest_keeps_copies_once_and_rejects_differing_rows(spark):
     assert rej == [("conflicting_rows", "q/S1", 0, "T2", 1.0), ("conflicting_rows", "q/S1", 0, "T2", 1.5),
                    ("conflicting_rows", "q/S1", 1, "T1", 6.0), ("conflicting_rows", "q/S1", 1, "T1", 6.0),
                    ("directory_without_sample", "q/S9", 0, "T1", 1.0)]
+
+
+def test_count_ingest_reasons(spark):
+    from foldwise.sources.counts import read_counts
+
+    sheet = spark.createDataFrame([("L1", "a.txt ", "ctrl", "day1", "R1")],
+                                  "sample_name string, file_name string, condition string, time_point string, serie string")
+    lines = [("a.txt", "G1", 4), ("a.txt", "G1", 4), ("a.txt", "G2", 1), ("a.txt", "G2", 2),
+             ("a.txt", "G3", None), ("a.txt", "G3", None), ("a.txt", "G4", -1), ("a.txt", "G5", 3),
+             ("a.txt", "G5", None), ("a.txt", "__too_low_aQual", 9), ("b.txt", "G1", 1)]
+    df = spark.createDataFrame(lines, "file_name string, feature_id string, raw_count bigint")
+    ing = read_counts(sheet, df)
+    assert sorted(tuple(r) for r in ing.counts.select("sample_id", "feature_id", "raw_count").collect()) == [
+        ("L1", "G1", 4)]
+    reasons = {(r.feature_id, r.reason) for r in ing.rejected.collect()}
+    assert reasons == {("G2", "conflicting_lines"), ("G3", "unreadable_count"), ("G4", "negative_count"),
+                       ("G5", "conflicting_lines"), ("__too_low_aQual", "summary_row"), ("G1", "unknown_file")}
