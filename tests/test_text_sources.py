@@ -85,3 +85,15 @@ def test_count_ingest_is_the_same_from_text_and_from_tables(spark, tmp_path):
     b = sorted(tuple(r) for r in from_tables.counts.select(*cols).collect())
     assert a == b and len(a) > 0
     assert ("L2", "G0") not in {(s, g) for s, g, _ in a}
+
+
+def test_study_tables_read_from_a_uri(spark, tmp_path):
+    from foldwise.sources import tables as TB
+
+    df = spark.createDataFrame([("L1", "a.txt")], "sample_name string, file_name string")
+    df.write.parquet(str(tmp_path / "count_sheet.parquet"))
+    df.write.parquet(str(tmp_path / "count_lines"))
+    uri = "file://" + str(tmp_path)
+    assert TB.read_table(spark, uri, TB.COUNT_SHEET).count() == 1
+    assert TB.read_table(spark, uri, TB.COUNT_LINES).count() == 1
+    assert TB.read_table(spark, str(tmp_path), TB.COUNT_LINES).count() == 1
