@@ -1,6 +1,6 @@
 """Result tiers, rankings, stacked reports and diagnostic tables.
 
-Thresholds are those of the reference analysis: significant is |log2 FC| >= 1 at adjusted
+Report thresholds: significant is |log2 FC| >= 1 at adjusted
 p <= 0.05; sub-significant is 0.584963 <= |log2 FC| < 1 with 0.05 < adjusted p <= 0.1 (the
 literal 0.584963 is kept: it is slightly above log2(1.5)); off-scale is adjusted p < 1e-8.
 """
