@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def adjust_fdr(df: DataFrame, family: list[str], p: str = "p_value", out: str = "p_adj",
                order_key: str = "feature_id") -> DataFrame:
@@ -55,8 +57,9 @@ def independent_filter(df: DataFrame, family: list[str], alpha: float = 0.1, n_t
             )
         ).alias("_k", "_theta"),
     )
-    cuts = _cutoffs(df, thetas, family, filter_col)
-    # Cutoffs are one row per family and theta: a small table, whatever the feature count.
+    # Cutoffs are one row per family and theta: a small table, whatever the feature count. It
+    # feeds three branches, so it is written once instead of recomputing its windows.
+    cuts = materialize(_cutoffs(df, thetas, family, filter_col), "filter_cutoffs")
     kept = df.select(*family, filter_col, p).join(cuts.select(*family, "_k", "_cutoff"), family).filter(
         F.col(filter_col) >= F.col("_cutoff"))
     sizes = kept.groupBy(*family, "_k").agg(F.count(p).alias("_n"))
