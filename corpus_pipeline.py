@@ -22,7 +22,7 @@ from foldwise.sources.tables import read_table
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier, fitted on the labelled ones, rejects."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = fit_classifier(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_classifier(docs, labels)
     return docs.filter(quality_score(docs, model) >= QUALITY_CUT)
 
 

@@ -83,24 +83,26 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit_classifier(labelled: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality",
+def fit_classifier(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality",
                    max_per_label: int = 4000, dictionary_bytes: int = 112_640) -> CompressionClassifier:
-    """Fit on labelled texts (label 1 good, 0 bad; other labels and null texts are left out).
+    """Fit on the texts of ``docs`` that ``labels`` marks (1 good, 0 bad; other labels are left out).
 
-    At most ``max_per_label`` texts of each label are used, chosen by a hash of their id, so the
-    sample the caller receives is bounded whatever the size of the table. Half of it builds the
-    dictionaries and half calibrates; the calibration weighs both labels by their share of all
-    labelled rows. With a label missing, every text scores that label's opposite share (0 or 1),
-    and 0.5 without any labels.
+    At most ``max_per_label`` rows of each label are used, chosen by a hash of their id before any
+    text is read, so the sample the caller receives is bounded whatever the size of the tables. Half
+    of it builds the dictionaries and half calibrates; the calibration weighs both labels by their
+    share of all labelled rows. Null texts are left out. With a label missing, every text scores as
+    the other one, and 0.5 without any labels.
     """
-    rows = labelled.select(
-        F.col(id).cast("string").alias("id"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")
-    ).filter("text is not null and label in (0, 1)")
-    total = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    marked = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label")).filter("id is not null and label in (0, 1)")
+    total = {r["label"]: r["n"] for r in marked.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    chosen = [marked.filter(F.col("label") == v).orderBy(F.xxhash64("id"), "id").limit(max_per_label) for v in (0, 1)]
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).filter("text is not null")
+    # At most twice max_per_label rows, so they are sent to the texts.
+    rows = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").select("id", "label", "text").collect()
+    rows.sort(key=lambda r: (str(r["id"]), r["text"]))
     sample: dict[int, list[str]] = {}
     for value in (0, 1):
-        chosen = rows.filter(F.col("label") == value).orderBy(F.xxhash64("id"), "id", "text").limit(max_per_label)
-        sample[value] = [r["text"] for r in chosen.select("text").collect()]
+        sample[value] = [r["text"] for r in rows if r["label"] == value]
     if not sample[0] or not sample[1]:
         share = 0.0 if not sample[0] and not sample[1] else (30.0 if sample[1] else -30.0)
         flat = np.zeros(7)

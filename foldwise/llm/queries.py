@@ -45,7 +45,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is good text, learned from a part of the labelled ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = quality.fit_classifier(labels.filter(~held_out("doc_id", 4)).join(docs, "doc_id"))
+    model = quality.fit_classifier(docs, labels.filter(~held_out("doc_id", 4)))
     scored = docs.select("doc_id", held_out("doc_id", 4).alias("held_out"),
                          quality.quality_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_CUT).cast("int"))
