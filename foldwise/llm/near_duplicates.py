@@ -17,17 +17,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.components import connected_components
 from foldwise.llm.words import hashed, mix, runs, slices
 from foldwise.session import materialize, ship_package
 
-GROUPS = 64
+GROUPS = 128
 BANDS = 40
 ROWS = 5
 MEMBERS_PER_TASK = 2_000
+ID_SLOTS = 1 << 20
 _U = np.uint64
 
 
@@ -109,19 +110,30 @@ def _compare(n: int, percent: int):
     return compare
 
 
+def _may_link(x: str, y: str, percent: int) -> Column:
+    """Whether the points of two texts leave room for a link; columns are ``size_x``, ``point_x`` and so on."""
+    least, most = F.least(f"size_{x}", f"size_{y}"), F.greatest(f"size_{x}", f"size_{y}")
+    shared = F.aggregate(F.zip_with(f"point_{x}", f"point_{y}", lambda p, q: F.least(p, q)), F.lit(0), lambda s, v: s + v)
+    return (100 * least >= percent * most) & ((100 + percent) * shared >= percent * (least + most))
+
+
+def _side(points: DataFrame, name: str) -> DataFrame:
+    return points.select(F.col("doc").alias(name), F.col("size").alias(f"size_{name}"), F.col("point").alias(f"point_{name}"))
+
+
 def _linked(pairs: DataFrame, points: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of the distinct ``pairs`` (a, b) that are links."""
-    def side(name: str) -> DataFrame:
-        return points.select(F.col("doc").alias(name), F.col("size").alias(f"size_{name}"), F.col("point").alias(f"point_{name}"))
-
-    shared = F.aggregate(F.zip_with("point_a", "point_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    possible = pairs.join(side("a"), "a").join(side("b"), "b").filter(
-        (100 + percent) * shared >= percent * (F.col("size_a") + F.col("size_b")))
+    possible = pairs.join(_side(points, "a"), "a").join(_side(points, "b"), "b").filter(_may_link("a", "b", percent))
     possible = materialize(possible.select("a", "b"), "possible-pairs")
     # A leader with very many members is sent to several tasks, each with a part of them.
     parts = possible.groupBy("a").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).cast("int").alias("parts"))
     members = possible.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"))
     leaders = parts.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    # Most texts are in no pair. They are left out before the shuffle by hash slots of the ids that are
+    # needed: at most ID_SLOTS rows, whatever the number of pairs.
+    slot = F.pmod(F.xxhash64("doc"), F.lit(ID_SLOTS))
+    slots = possible.select(F.explode(F.array("a", "b")).alias("doc")).select(slot.alias("slot")).distinct()
+    docs = docs.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
     texts = members.unionByName(leaders).join(docs, F.col("b") == F.col("doc")).select("a", "b", "part", "text")
     ordered = texts.repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
     return materialize(ordered.select("a", "b", "text").mapInArrow(_compare(n, percent), "a long, b long"), "links")
@@ -156,8 +168,11 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     heads = groups.select(F.col("doc").alias("leader"), F.col("component").alias("main"))
     named = materialize(named.join(heads, "leader", "left").withColumn("main", F.coalesce("main", "leader")), "named-buckets")
     apart = named.filter("component != main").select("band", F.col("doc").alias("x"), F.col("component").alias("cx"))
-    rest = apart.join(named.filter("doc != leader"), "band").filter("cx != component").select(
-        F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")).distinct()
+    others = named.join(apart.select("band").distinct(), "band", "left_semi").filter("doc != leader").select(
+        "band", F.col("doc").alias("y"), F.col("component").alias("cy"))
+    rest = apart.join(_side(firsts, "x"), "x").join(others.join(_side(firsts, "y"), "y"), "band").filter(
+        (F.col("cx") != F.col("cy")) & _may_link("x", "y", percent)
+    ).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     more = _linked(rest, firsts, known, n, percent)
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
