@@ -183,7 +183,8 @@ def contrast_tests(fits: DataFrame, moments: DataFrame, pairs: DataFrame) -> Dat
 
     ``log2_fc = beta_num - beta_den`` (baseline coefficient 0), ``lfc_se = sqrt(c' S c)``,
     two-sided normal p. A feature with a Cook's outlier gets a NULL p-value; when both levels
-    have only zero counts the effect is 0 and p is 1.
+    have only zero counts, but another has not, the effect is 0 and p is 1. A feature without any
+    count has no fit: all its statistics are NULL.
     """
     df = fits.join(pairs, "cohort_id").join(moments.select("cohort_id", "feature_id", "base_mean"),
                                             ["cohort_id", "feature_id"])
@@ -200,8 +201,8 @@ def contrast_tests(fits: DataFrame, moments: DataFrame, pairs: DataFrame) -> Dat
     df = df.withColumn("_p_raw", C.normal_two_sided_p(F.col("stat")))
     p = F.when(F.col("_both_zero"), F.lit(1.0)).otherwise(F.col("_p_raw"))
     df = df.withColumn("p_value", F.when(F.col("cooks_outlier"), F.lit(None).cast("double")).otherwise(p))
-    return df.select("cohort_id", "numerator", "denominator", "feature_id", "base_mean", "log2_fc", "lfc_se",
-                     "stat", "p_value")
+    fitted = [F.when(F.col("beta").isNotNull(), F.col(c)).alias(c) for c in ("log2_fc", "lfc_se", "stat", "p_value")]
+    return df.select("cohort_id", "numerator", "denominator", "feature_id", "base_mean", *fitted)
 
 
 # rlog ---------------------------------------------------------------------------------------
@@ -273,11 +274,11 @@ def _shrink_batches(batches):
 
 def effect_prior_vars(fits: DataFrame, moments: DataFrame, trend: DataFrame) -> DataFrame:
     """Per cohort and coefficient, the normal prior variance matched to the 95% quantile of
-    |MLE log2 coefficient| (weights 1 / (1/mean + trend); coefficients beyond 10 left out)."""
+    |MLE log2 coefficient| (weights 1 / (1/mean + trend))."""
     df = fits.filter(F.col("beta").isNotNull()).join(moments.select("cohort_id", "feature_id", "base_mean"),
                                                     ["cohort_id", "feature_id"]).join(trend, "cohort_id")
     df = df.select("cohort_id", "base_mean", "disp_trend", F.posexplode("beta").alias("pos", "b")).filter(
-        (F.col("pos") > 0) & (F.abs("b") < 10)
+        F.col("pos") > 0
     )
     df = df.select("cohort_id", "pos", F.abs("b").alias("x"),
                    (F.lit(1.0) / (F.lit(1.0) / F.col("base_mean") + F.col("disp_trend"))).alias("w"))

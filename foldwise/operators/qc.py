@@ -35,10 +35,11 @@ def _gram_batches(column: str, scale: bool):
         for pdf in batches:
             for cohort, part in pdf.groupby("cohort_id", sort=False):
                 z = np.stack(part[column].to_numpy()).astype(float)
-                z = z - z.mean(axis=1, keepdims=True)
+                mean = z.mean(axis=1, keepdims=True)
+                z = z - mean
                 if scale:
                     sd = np.sqrt((z * z).mean(axis=1))
-                    keep = sd > 1e-12
+                    keep = sd > 1e-12 * np.maximum(np.abs(mean[:, 0]), 1.0)  # what rounding leaves of a constant
                     z = z[keep] / sd[keep, None]
                 g = z.T @ z
                 if cohort in acc:

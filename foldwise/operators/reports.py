@@ -42,8 +42,9 @@ def tier(lfc: str = "log2_fc", padj: str = "p_adj"):
 
 
 def off_scale_hits(results: DataFrame, floor: float = OFF_SCALE) -> DataFrame:
-    """Significant rows with adjusted p below the floor, clamped to it."""
-    return significant(results).filter(F.col("p_adj") < floor).withColumn("p_adj_clamped", F.lit(floor))
+    """Significant rows with adjusted p below the floor: ``p_adj`` is clamped to it, ``p_adj_exact`` is not."""
+    return significant(results).filter(F.col("p_adj") < floor).withColumn("p_adj_exact", F.col("p_adj")).withColumn(
+        "p_adj", F.lit(floor))
 
 
 def rank_results(results: DataFrame, family: list[str] = PAIR) -> DataFrame:

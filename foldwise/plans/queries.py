@@ -204,8 +204,7 @@ def custom_feature_filter(spark, data_dir):
         return F.aggregate(v, F.lit(0), lambda acc, x: acc + (x >= 10).cast("int")) >= 3
 
     a = _abundance(spark, data_dir, with_annotation=False, feature_filter=pred)
-    return _one(a.tech_var.join(a.passes, ["cohort_id", "feature_id"], "right")).select(
-        "feature_id", "passes", "tech_var")
+    return _one(a.passes).select("feature_id", "passes")
 
 
 def custom_size_factors(spark, data_dir):
@@ -239,16 +238,19 @@ def dispersion_table(spark, data_dir):
 
 
 def nb_fit(spark, data_dir):
+    """One row per coefficient with its row of the covariance matrix; NULLs for features without counts."""
     a = _counts(spark, data_dir)
     names = a.levels.groupBy("cohort_id").agg(F.sort_array(F.collect_list(F.struct("level_index", "level"))).alias("l"))
     f = a.mle_fits.join(names, "cohort_id").select(
-        "cohort_id", "feature_id", F.posexplode("beta").alias("pos", "log2_coef"), "cov", "l", "converged")
+        "cohort_id", "feature_id", F.posexplode(
+            F.coalesce("beta", F.array_repeat(F.lit(None).cast("double"), F.size("l")))).alias("pos", "log2_coef"),
+        "cov", "l", "converged")
     term = F.when(F.col("pos") == 0, F.lit("(Intercept)")).otherwise(
         F.concat(F.lit("condition"), F.element_at("l", F.col("pos") + 1)["level"]))
     p = F.size("l")
     var = F.element_at("cov", F.col("pos") * p + F.col("pos") + 1)
     return f.select("cohort_id", "feature_id", term.alias("term"), "log2_coef", var.alias("variance"),
-                    F.sqrt(var).alias("std_error"), "converged")
+                    F.sqrt(var).alias("std_error"), F.slice("cov", F.col("pos") * p + 1, p).alias("covariance"), "converged")
 
 
 def effect_shrinkage(spark, data_dir):
@@ -269,16 +271,16 @@ def default_contrast(spark, data_dir):
 
 
 def independent_filtering(spark, data_dir):
-    """Chosen base-mean cutoff per contrast and how many features it leaves untested."""
-    r = _counts(spark, data_dir).results
-    return r.groupBy(*R.PAIR).agg(
-        F.first("filter_threshold").alias("filter_threshold"),
-        F.count(F.when(F.col("p_value").isNotNull() & F.col("p_adj").isNull(), True)).alias("n_filtered"),
-        F.count(F.when(F.col("p_adj") < 0.1, True)).alias("n_rejected"))
+    """Every contrast row with its pair's base-mean cutoff; below it the adjusted p-value is NULL."""
+    return _counts(spark, data_dir).results.select(
+        *R.PAIR, "feature_id", "base_mean", "p_value", "filter_threshold", "p_adj")
 
 
 def regularized_log(spark, data_dir):
-    return _counts(spark, data_dir).rlog.select("cohort_id", "sample_id", "feature_id", "rlog")
+    """Regularised log values, with their total over each library's features."""
+    rlog = _counts(spark, data_dir).rlog.select("cohort_id", "sample_id", "feature_id", "rlog")
+    totals = rlog.groupBy("cohort_id", "sample_id").agg(F.sum("rlog").alias("rlog_total"))
+    return rlog.join(totals, ["cohort_id", "sample_id"])
 
 
 def expressed_features(spark, data_dir):

@@ -33,8 +33,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for tables this library materialises.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when that setting is absent (a local or
-    test session) is a fresh folder created and installed as the checkpoint directory.
+    It is the cluster's ``spark.checkpoint.dir``. A local session without that setting gets a fresh
+    folder, installed as its checkpoint directory; on a cluster its absence is an error, since
+    executors don't share local folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
@@ -46,6 +47,8 @@ def work_dir(spark: SparkSession) -> str:
         except Exception:
             current = None
     if not current:
+        if not sc.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="foldwise-")
         sc.setCheckpointDir(current)
     return current.rstrip("/")

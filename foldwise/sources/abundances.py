@@ -110,8 +110,7 @@ def cap_bootstraps(bootstraps: DataFrame, max_replicates: int | None) -> DataFra
     keep = ids.withColumn(
         "rank", F.row_number().over(Window.partitionBy("sample_id").orderBy("bootstrap_id"))
     ).filter(F.col("rank") <= max_replicates).drop("rank")
-    # ``keep`` holds at most ``max_replicates`` rows per sample of the sheet, whatever the data size.
-    return bootstraps.join(F.broadcast(keep), ["sample_id", "bootstrap_id"], "left_semi")
+    return bootstraps.join(keep, ["sample_id", "bootstrap_id"], "left_semi")
 
 
 def read_annotation(annotation: DataFrame) -> Ingest:

@@ -60,7 +60,7 @@ def test_off_scale_clamp(spark):
     rows = [("c", "a", "b", "f1", 3.0, 1e-8), ("c", "a", "b", "f2", 3.0, 1e-12), ("c", "a", "b", "f3", 0.7, 1e-12)]
     df = spark.createDataFrame(rows, "cohort_id string, numerator string, denominator string, feature_id string, log2_fc double, p_adj double")
     got = reports.off_scale_hits(df).collect()
-    assert [r.feature_id for r in got] == ["f2"] and got[0].p_adj_clamped == 1e-8
+    assert [r.feature_id for r in got] == ["f2"] and got[0].p_adj == 1e-8 and got[0].p_adj_exact < 1e-8
 
 
 def test_nb_fit_and_contrast_fixture():
