@@ -76,18 +76,19 @@ class AbundanceAnalysis:
     def obs(self) -> DataFrame:
         return materialize(self.obs_ingest.clean, "clean_abundances")
 
+    @cached_property
+    def replicate_rows(self) -> DataFrame:
+        """Rows of the replicates in use; the cap comes before anything else touches them."""
+        return SRC.cap_bootstraps(self.bootstrap_rows, self.max_bootstrap)
+
     @cached_property
     def boot_ingest(self):
-        return SRC.read_bootstraps(self.samples, self.bootstrap_rows)
+        return SRC.read_bootstraps(self.samples, self.replicate_rows)
 
     @cached_property
     def bootstraps(self) -> DataFrame:
         return materialize(self.boot_ingest.clean, "clean_bootstraps")
 
-    @cached_property
-    def capped_bootstraps(self) -> DataFrame:
-        return SRC.cap_bootstraps(self.bootstraps, self.max_bootstrap)
-
     @cached_property
     def annotation_ingest(self):
         return SRC.read_annotation(self.annotation_rows)
@@ -192,7 +193,7 @@ class AbundanceAnalysis:
 
     @cached_property
     def boot_values(self) -> DataFrame:
-        b = AB.cohort_rows(self.capped_bootstraps, self.index).join(
+        b = AB.cohort_rows(SRC.sample_replicates(self.samples, self.replicate_rows), self.index).join(
             self.factors.select("cohort_id", "sample_id", "count_factor"), ["cohort_id", "sample_id"])
         b = b.withColumn("value", F.col("est_counts") / F.col("count_factor")).select(
             "cohort_id", "sample_id", "bootstrap_id", "feature_id", "value")

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ..operators import reports as R
 from ..operators.normalization import unit_factors
-from ..session import materialize, output_dir
+from ..session import output_dir, set_aside
 from ..sinks import writers as W
 from ..sources import tables as TB
-from ..sources.abundances import select_samples
+from ..sources.abundances import select_samples, with_time_points
 from ..sources.audit import audit_inputs
 from .abundance_analysis import AbundanceAnalysis
 from .count_analysis import CountAnalysis
@@ -41,14 +41,14 @@ def _one(df: DataFrame) -> DataFrame:
 def count_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw counts per sample and feature; rejected lines are written aside with a reason."""
     a = _counts(spark, data_dir)
-    materialize(a.ingest.rejected, "rejected_count_lines")
+    set_aside(a.ingest.rejected, "rejected_count_lines")
     return a.counts.select("sample_id", "feature_id", "raw_count", "condition", "time_point", "series")
 
 
 def abundance_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean abundances per sample and transcript; directories without a sheet row are reported."""
     a = _abundance(spark, data_dir, with_annotation=False)
-    materialize(a.obs_ingest.rejected, "rejected_abundances")
+    set_aside(a.obs_ingest.rejected, "rejected_abundances")
     return a.obs.select("sample_id", "feature_id", "length", "eff_length", "est_counts", "tpm")
 
 
@@ -57,14 +57,14 @@ def bootstrap_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     a = _abundance(spark, data_dir, with_annotation=False)
     from ..sources.abundances import replicate_counts
 
-    materialize(replicate_counts(a.bootstraps).filter(F.col("n_replicates") < 2), "samples_few_replicates")
+    set_aside(replicate_counts(a.bootstraps).filter(F.col("n_replicates") < 2), "samples_few_replicates")
     return a.bootstraps.select("sample_id", "bootstrap_id", "feature_id", "est_counts", "tpm")
 
 
 def annotation_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transcript-to-gene map with its four columns; ambiguous transcripts are reported."""
     a = _abundance(spark, data_dir)
-    materialize(a.annotation_ingest.rejected, "rejected_annotation")
+    set_aside(a.annotation_ingest.rejected, "rejected_annotation")
     return a.annotation.select("feature_id", "gene_id", "transcript_name", "gene_name")
 
 
@@ -134,7 +134,7 @@ def observation_assembly(spark, data_dir):
 def bootstrap_cap(spark, data_dir):
     """At most ten replicates per abundance sample (the ten smallest replicate numbers)."""
     a = _abundance(spark, data_dir, with_annotation=False, max_bootstrap=10)
-    return a.capped_bootstraps.select("sample_id", "bootstrap_id", "feature_id", "est_counts")
+    return a.boot_ingest.clean.select("sample_id", "bootstrap_id", "feature_id", "est_counts")
 
 
 # normalisation and filtering ------------------------------------------------------------------
@@ -146,7 +146,7 @@ def prevalence_filter(spark, data_dir):
 
 def count_size_factors(spark, data_dir):
     a = _counts(spark, data_dir)
-    materialize(a.factor_problems, "cohorts_without_reference_features")
+    set_aside(a.factor_problems, "cohorts_without_reference_features")
     return a.size_factors.select("cohort_id", "sample_id", "size_factor")
 
 
@@ -483,10 +483,10 @@ def abundance_qc_report(spark, data_dir):
 
 
 def abundance_wald_analysis(spark, data_dir):
-    """Wald test per design column with q-values, annotated; discovery counts are written aside."""
+    """Wald test per design column with q-values, annotated, and each column's number of discoveries."""
     a = _abundance(spark, data_dir)
-    materialize(a.discovery_counts, "discovery_counts")
-    return a.wald
+    counts = R.discovery_counts(a.wald, None, a.sig_level).drop("test")
+    return a.wald.join(counts, ["cohort_id", "term"])
 
 
 def abundance_lrt_analysis(spark, data_dir):
@@ -508,13 +508,27 @@ def fit_summary_write(spark, data_dir):
 
 
 def timepoint_wald_slice(spark, data_dir):
-    """Per batch (the abundance sheet's time-point grouping): Wald results against the
-    baseline condition, ranked by q-value, with a 10% FDR flag."""
-    a = _abundance(spark, data_dir, with_annotation=False, cohort_by="batch")
+    """Per time point, each transcript's difference from the baseline condition, ranked, with a 10% FDR flag.
+
+    The count sheet knows the libraries' time points. Libraries without one, and time points whose
+    design can't be tested, are set aside with the reason.
+    """
+    def t(name):
+        return TB.read_table(spark, data_dir, name)
+
+    a = AbundanceAnalysis(with_time_points(t(TB.ABUNDANCE_SHEET), t(TB.COUNT_SHEET)), t(TB.ABUNDANCES), t(TB.BOOTSTRAPS),
+                          cohort_by="time_point")
+    time_point = F.substring_index("cohort_id", "time_point=", -1)
+    set_aside(a.samples.filter("time_point IS NULL").select("sample_id", F.lit("no_time_point").alias("reason")),
+              "samples_without_time_point")
+    set_aside(a.models.filter("model = 'full' AND NOT full_rank").select(
+        time_point.alias("time_point"), F.when(F.col("m") <= F.col("p"), "too_few_samples").otherwise(
+            "dependent_design_columns").alias("reason")), "untestable_time_points")
     w = Window.partitionBy("cohort_id", "term").orderBy(F.col("q_value").asc_nulls_last(), F.col("feature_id"))
-    return a.wald.withColumn("rank", F.row_number().over(w)).withColumn(
-        "significant", F.coalesce(F.col("q_value") <= 0.1, F.lit(False))).select(
-        "cohort_id", "term", "rank", "feature_id", "b", "se_b", "p_value", "q_value", "significant")
+    return a.wald.select(
+        time_point.alias("time_point"), "term", "feature_id", "b", F.col("smooth_sigma_sq").alias("smooth_var"), "se_b",
+        "p_value", "q_value", F.coalesce(F.col("q_value") <= 0.1, F.lit(False)).alias("significant"),
+        F.row_number().over(w).cast("bigint").alias("rank"))
 
 
 def gene_level_wald(spark, data_dir):

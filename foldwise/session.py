@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def set_aside(df: DataFrame, name: str) -> str:
+    """Write rows that a query left out, with their reason, and return the folder.
+
+    It is ``<shared folder>/foldwise-set-aside/<name>/<time of the call>-<suffix>``, so the newest
+    one sorts last.
+    """
+    path = f"{work_dir(df.sparkSession)}/foldwise-set-aside/{name}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def output_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     """Folder for a writer: ``base/name`` when given, else a fresh folder in the work folder."""
     if base:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import clean
-from .counts import clean_sheet
+from .counts import clean_sheet, count_samples
 
 ANNOTATION_COLUMNS = ["target_id", "ens_gene", "transcript_name", "gene_name"]
 
@@ -89,16 +89,33 @@ def read_bootstraps(samples: DataFrame, bootstraps: DataFrame) -> Ingest:
     return _keyed_rows(rows, samples, ["bootstrap_id", "feature_id"], ["est_counts", "tpm"])
 
 
+def sample_replicates(samples: DataFrame, bootstraps: DataFrame) -> DataFrame:
+    """Replicate rows under their sample, as they were read.
+
+    For reductions that go over the replicates once: nothing is shuffled or written. Repeated rows
+    are looked for by :func:`read_bootstraps`, not here.
+    """
+    dirs = samples.select("sample_id", F.col("path").alias("sample_dir"))
+    return bootstraps.join(dirs, "sample_dir").select(
+        "sample_id", "bootstrap_id", F.col("target_id").alias("feature_id"), "est_counts")
+
+
+def with_time_points(sheet: DataFrame, count_sheet: DataFrame) -> DataFrame:
+    """The abundance sheet with the ``time_point`` that the count sheet gives the same library."""
+    times = count_samples(count_sheet).select(F.col("sample_id").alias("_library"), "time_point")
+    return sheet.drop("time_point").join(times, clean("sample") == F.col("_library"), "left").drop("_library")
+
+
 def replicate_counts(bootstraps: DataFrame) -> DataFrame:
     """Distinct replicate numbers per sample: ``sample_id, n_replicates``."""
     return bootstraps.groupBy("sample_id").agg(F.countDistinct("bootstrap_id").alias("n_replicates"))
 
 
 def cap_bootstraps(bootstraps: DataFrame, max_replicates: int | None) -> DataFrame:
-    """Keep each sample's replicates among its ``max_replicates`` smallest replicate numbers.
+    """Keep each directory's replicates among its ``max_replicates`` smallest replicate numbers.
 
-    The ranking runs on the small (sample, replicate) table, and the big table is semi-joined
-    to it, so no task ever holds a whole sample's rows.
+    The ranking runs on the small (directory, replicate) table, and the big table is semi-joined
+    to it, so no task ever holds a whole directory's rows.
     """
     if max_replicates is None:
         return bootstraps
@@ -106,11 +123,11 @@ def cap_bootstraps(bootstraps: DataFrame, max_replicates: int | None) -> DataFra
         raise ValueError("at least two bootstrap replicates are needed")
     from pyspark.sql import Window
 
-    ids = bootstraps.select("sample_id", "bootstrap_id").distinct()
+    ids = bootstraps.select("sample_dir", "bootstrap_id").distinct()
     keep = ids.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("sample_id").orderBy("bootstrap_id"))
+        "rank", F.row_number().over(Window.partitionBy("sample_dir").orderBy("bootstrap_id"))
     ).filter(F.col("rank") <= max_replicates).drop("rank")
-    return bootstraps.join(keep, ["sample_id", "bootstrap_id"], "left_semi")
+    return bootstraps.join(keep, ["sample_dir", "bootstrap_id"], "left_semi")
 
 
 def read_annotation(annotation: DataFrame) -> Ingest:
