@@ -21,6 +21,7 @@ from ..session import ship_package
 
 from ..functions import columns as C
 from . import nb_kernels as K
+from .matrix import unpack
 from .quantiles import trimmed_mean, weighted_quantile
 
 
@@ -53,11 +54,27 @@ def _by_cohort(pdf: pd.DataFrame):
         yield cohort, part, y, s, lev, int(first["n_levels"])
 
 
+def blind_meta(meta: DataFrame) -> DataFrame:
+    """The same cohorts with all samples in one level: the intercept-only design."""
+    return meta.withColumn("lev", F.transform("lev", lambda _: F.lit(1))).withColumn("n_levels", F.lit(1))
+
+
+def spread(packed: DataFrame) -> DataFrame:
+    """Features dealt over all cores.
+
+    Model fits are bound by computation, so a small table needs as many tasks as there are cores,
+    which a division by bytes doesn't give.
+    """
+    spark = packed.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return packed.repartition(n, "cohort_id", "feature_id")
+
+
 GENE_DISP_SCHEMA = T.StructType([
     T.StructField("cohort_id", T.StringType()), T.StructField("feature_id", T.StringType()),
     T.StructField("base_mean", T.DoubleType()), T.StructField("base_var", T.DoubleType()),
     T.StructField("all_zero", T.BooleanType()), T.StructField("disp_init", T.DoubleType()),
-    T.StructField("disp_gene", T.DoubleType()), T.StructField("disp_gene_blind", T.DoubleType()),
+    T.StructField("disp_gene", T.DoubleType()),
     T.StructField("n_terms", T.IntegerType()),
 ])
 
@@ -66,18 +83,17 @@ def _gene_disp_batches(batches):
     for pdf in batches:
         for cohort, part, y, s, lev, nl in _by_cohort(pdf):
             ge, init, az, mean, var, p = K.gene_dispersion(y, s, lev, nl)
-            gb, _, _, _, _, _ = K.gene_dispersion(y, s, np.ones_like(lev), 1)
             if y.shape[1] < 2:
                 var = np.full(len(part), np.nan)
             yield pd.DataFrame({
                 "cohort_id": cohort, "feature_id": part["feature_id"].to_numpy(), "base_mean": mean,
                 "base_var": var, "all_zero": az, "disp_init": init, "disp_gene": ge,
-                "disp_gene_blind": gb, "n_terms": p,
+                "n_terms": p,
             })
 
 
 def gene_dispersions(packed: DataFrame, meta: DataFrame) -> DataFrame:
-    """Gene-wise dispersions for the condition design and for the intercept-only design."""
+    """Gene-wise dispersions for the design in ``meta``."""
     return packed.join(meta, "cohort_id").transform(_shipped).mapInPandas(_gene_disp_batches, GENE_DISP_SCHEMA).select(
         *[C.nan_to_null(F.col(c)).alias(c) if t.dataType == T.DoubleType() else F.col(c)
           for c, t in zip(GENE_DISP_SCHEMA.names, GENE_DISP_SCHEMA.fields)]
@@ -124,6 +140,7 @@ FIT_SCHEMA = T.StructType([
     T.StructField("iterations", T.IntegerType()), T.StructField("max_cooks", T.DoubleType()),
     T.StructField("cooks_outlier", T.BooleanType()), T.StructField("replaced", T.BooleanType()),
     T.StructField("level_sums", T.ArrayType(T.DoubleType())),
+    T.StructField("cooks", T.ArrayType(T.DoubleType())), T.StructField("action", T.ArrayType(T.IntegerType())),
 ])
 
 
@@ -150,6 +167,7 @@ def _fit_batches(batches):
                 "converged": fit["converged"], "iterations": fit["iterations"].astype("int32"),
                 "max_cooks": fit["max_cooks"], "cooks_outlier": fit["cooks_outlier"],
                 "replaced": fit["replaced"], "level_sums": [list(map(float, r)) for r in sums],
+                "cooks": [_clean_list(r) for r in fit["cooks"]], "action": fit["action"].tolist(),
             })
 
 
@@ -168,6 +186,14 @@ def fit_counts(packed: DataFrame, meta: DataFrame, disp: DataFrame, trend: DataF
     )
 
 
+def outlying_counts(fits: DataFrame, meta: DataFrame) -> DataFrame:
+    """Counts with a large Cook's distance and what was done about each, by its level's replicates."""
+    found = fits.filter(F.exists("action", lambda a: a > 0)).select("cohort_id", "feature_id", "cooks", "action")
+    names = F.array(*map(F.lit, K.OUTLIER_ACTIONS))
+    return unpack(found, meta, ["cooks", "action"]).filter("action > 0").withColumn(
+        "action", F.element_at(names, F.col("action") + 1)).withColumnRenamed("cooks", "cooks_distance")
+
+
 def _coef(beta: str, level: str):
     return F.when(F.col(level) == 1, F.lit(0.0)).otherwise(F.element_at(F.col(beta), F.col(level)))
 

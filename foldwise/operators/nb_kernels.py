@@ -97,10 +97,10 @@ def maximise_log_alpha(y, mu, x, lo, hi, prior_mean=None, prior_var=None):
         left = fc > fd
         b = np.where(left, d, b)
         a = np.where(left, a, c)
-        c_new = b - g * (b - a)
-        d_new = a + g * (b - a)
-        c, d = c_new, d_new
-        fc, fd = f(c), f(d)
+        new = np.where(left, b - g * (b - a), a + g * (b - a))
+        f_new = f(new)
+        c, d, fc, fd = (np.where(left, new, d), np.where(left, c, new),
+                        np.where(left, f_new, fd), np.where(left, fc, f_new))
     cand = np.stack([centre, (a + b) / 2.0], axis=1)
     cvals = np.stack([f(cand[:, 0]), f(cand[:, 1])], axis=1)
     pick = np.argmax(cvals, axis=1)
@@ -284,13 +284,19 @@ def cooks_distance(y, s, level_idx, mu, hat, p):
     return cooks
 
 
+OUTLIER_ACTIONS = ("none", "kept", "p_value_removed", "replaced")
+
+
 def fit_cohort(y, s, level_idx, n_levels, final_disp, gene_est, trend, prior_var, var_log_disp,
                min_reps_flag=3, min_reps_replace=7, cooks_q=0.99):
     """GLM fit, Cook's distances and outlier handling for the features of one cohort.
 
     Features with a large Cook's distance in a level with at least ``min_reps_flag``
     replicates get ``cooks_outlier``; counts in levels with at least ``min_reps_replace``
-    replicates are replaced by the trimmed mean scaled by s_j and the feature is refitted.
+    replicates are replaced by the trimmed mean scaled by s_j and the feature is refitted, and the
+    counts that were not replaced are judged by the new fit. ``cooks`` and ``action`` hold the
+    distance of every count and what it led to (an index into ``OUTLIER_ACTIONS``). A level's only
+    count fits perfectly, so it is never an outlier.
     """
     n, m = y.shape
     p = n_levels
@@ -300,6 +306,7 @@ def fit_cohort(y, s, level_idx, n_levels, final_disp, gene_est, trend, prior_var
         "converged": np.zeros(n, dtype=bool), "iterations": np.zeros(n, dtype=int),
         "max_cooks": np.full(n, np.nan), "cooks_outlier": np.zeros(n, dtype=bool),
         "replaced": np.zeros(n, dtype=bool), "final_disp": final_disp.copy(),
+        "cooks": np.full((n, m), np.nan), "action": np.zeros((n, m), dtype=int),
     }
     ok = np.isfinite(final_disp) & (y.sum(axis=1) > 0)
     if not ok.any():
@@ -312,7 +319,6 @@ def fit_cohort(y, s, level_idx, n_levels, final_disp, gene_est, trend, prior_var
     use = reps >= min_reps_flag
     max_cooks = np.where(use.any(), np.nanmax(np.where(use, cooks, -np.inf), axis=1), np.nan)
     max_cooks = np.where(np.isneginf(max_cooks), np.nan, max_cooks)
-    outlier = np.nan_to_num(max_cooks, nan=-1.0) > cutoff
     replace_cells = (reps >= min_reps_replace) & np.ones(m, dtype=bool)
     to_replace = (cooks > cutoff) & replace_cells[None, :]
     rows = np.where(to_replace.any(axis=1))[0]
@@ -324,19 +330,22 @@ def fit_cohort(y, s, level_idx, n_levels, final_disp, gene_est, trend, prior_var
         ge, _, _, _, _, _ = gene_dispersion(new_y, s, level_idx, n_levels)
         _, fd, _ = map_dispersion(new_y, s, level_idx, n_levels, ge, trend, prior_var, var_log_disp)
         fd = np.where(np.isfinite(fd), fd, final_disp[ok][rows])
-        b2, c2, _, _, cv2, it2 = fit_glm(new_y, s, x, fd)
+        b2, c2, hat2, mu2, cv2, it2 = fit_glm(new_y, s, x, fd)
+        cooks[rows] = np.where(to_replace[rows], cooks[rows], cooks_distance(new_y, s, level_idx, mu2, hat2, p))
         beta[rows], cov[rows], conv[rows], iters[rows] = b2, c2, cv2, it2
         fdisp = res["final_disp"][ok]
         fdisp[rows] = fd
         res["final_disp"][ok] = fdisp
         replaced[rows] = True
-        outlier[rows] = False
+    action = np.where(to_replace, 3, np.where(np.nan_to_num(cooks, nan=-1.0) > cutoff, np.where(use, 2, reps > 1), 0))
     res["beta"][ok] = beta / LN2
     res["cov"][ok] = cov / LN2**2
     res["converged"][ok] = conv
     res["iterations"][ok] = iters
     res["max_cooks"][ok] = max_cooks
-    res["cooks_outlier"][ok] = outlier
+    res["cooks_outlier"][ok] = (action == 2).any(axis=1)
+    res["cooks"][ok] = cooks
+    res["action"][ok] = action
     res["replaced"][ok] = replaced
     return res
 

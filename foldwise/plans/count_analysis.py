@@ -133,7 +133,7 @@ class CountAnalysis:
 
     @cached_property
     def model_rows(self) -> DataFrame:
-        return self.packed.join(self.model_meta.select("cohort_id"), "cohort_id", "left_semi")
+        return CM.spread(self.packed.join(self.model_meta.select("cohort_id"), "cohort_id", "left_semi"))
 
     @cached_property
     def gene_dispersions(self) -> DataFrame:
@@ -206,12 +206,13 @@ class CountAnalysis:
 
     @cached_property
     def outliers(self) -> DataFrame:
-        return self.mle_fits.select("cohort_id", "feature_id", "max_cooks", "cooks_outlier", "replaced")
+        return CM.outlying_counts(self.mle_fits, self.meta)
 
     # regularised log and QC ------------------------------------------------------------------
     @cached_property
     def blind_trend(self) -> DataFrame:
-        return materialize(CM.dispersion_trend(self.gene_dispersions, column="disp_gene_blind"), "blind_trend")
+        blind = CM.gene_dispersions(self.model_rows, CM.blind_meta(self.model_meta))
+        return materialize(CM.dispersion_trend(materialize(blind, "blind_dispersions")), "blind_trend")
 
     @cached_property
     def rlog_prior(self) -> DataFrame:
@@ -294,6 +295,16 @@ class CountAnalysis:
     def components(self) -> DataFrame:
         return QC.describe_components(self.correlations)
 
+    @cached_property
+    def full_report(self) -> DataFrame:
+        """The tiered report and the sample QC, stacked; ``section`` names the part."""
+        parts = {"sample_distance": self.distances, "sample_clustering": self.clustering, "sample_pca": self.scores,
+                 "component_feature": self.components}
+        out = self.report
+        for section, part in parts.items():
+            out = out.unionByName(part.withColumn("section", F.lit(section)), allowMissingColumns=True)
+        return out
+
     @cached_property
     def hit_overview(self) -> DataFrame:
         t = R.tier()

@@ -320,9 +320,8 @@ def cohort_hit_overview(spark, data_dir):
 
 
 def count_contrast_analysis(spark, data_dir):
-    """The whole count analysis; returns the tiered report of every cohort and pair."""
-    return _counts(spark, data_dir).report.select(*R.PAIR, "section", "rank", "feature_id", "base_mean", "log2_fc",
-                                                    "lfc_se", "stat", "p_value", "p_adj")
+    """The whole count analysis: the tiered report of every cohort and pair, and each cohort's sample QC."""
+    return _counts(spark, data_dir).full_report
 
 
 def contrast_report_write(spark, data_dir):
