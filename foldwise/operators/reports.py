@@ -131,3 +131,27 @@ def qq_table(wald: DataFrame, fdr: float = 0.1) -> DataFrame:
     return df.select("cohort_id", "term", "feature_id", "rank", "wald_stat",
                      C.normal_quantile((F.col("rank") - 0.5) / F.col("n")).alias("theoretical"),
                      (F.col("q_value") <= fdr).alias("significant"))
+
+
+SUMMARY_ROWS = {"no_feature": "__no_feature", "ambiguous": "__ambiguous", "too_low_aqual": "__too_low_aQual",
+                "not_aligned": "__not_aligned", "alignment_not_unique": "__alignment_not_unique"}
+
+
+def library_quality(samples: DataFrame, counts: DataFrame, spike_in: str = "ERCC") -> DataFrame:
+    """Per library: reads assigned to features, reads lost by reason, spike-in share, features detected.
+
+    ``counts`` holds the summary rows too. A library without lines has no assigned reads and unknown
+    losses; a share with an unknown or zero denominator is NULL.
+    """
+    feature = ~F.col("feature_id").startswith("__")
+    per_library = counts.groupBy("sample_id").agg(
+        F.sum(F.when(feature, F.col("raw_count"))).alias("assigned"),
+        *[F.max(F.when(F.col("feature_id") == row, F.col("raw_count"))).alias(c) for c, row in SUMMARY_ROWS.items()],
+        F.sum(F.when(feature & F.col("feature_id").contains(spike_in), F.col("raw_count"))).alias("spiked"),
+        F.count(F.when(feature & (F.col("raw_count") > 0), True)).alias("n_detected"))
+    all_reads = F.col("assigned")
+    for c in SUMMARY_ROWS:
+        all_reads = all_reads + F.col(c)
+    listed = samples.select("sample_id").join(per_library, "sample_id", "left").fillna(0, ["assigned", "spiked", "n_detected"])
+    return listed.select("sample_id", "assigned", *SUMMARY_ROWS, F.try_divide("assigned", all_reads).alias("assigned_share"),
+                         F.try_divide("spiked", "assigned").alias("spike_in_share"), "n_detected")

@@ -17,6 +17,7 @@ from ..sinks import writers as W
 from ..sources import tables as TB
 from ..sources.abundances import select_samples, with_time_points
 from ..sources.audit import audit_inputs
+from ..sources.counts import read_counts
 from .abundance_analysis import AbundanceAnalysis
 from .count_analysis import CountAnalysis
 
@@ -45,6 +46,13 @@ def count_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.counts.select("sample_id", "feature_id", "raw_count", "condition", "time_point", "series")
 
 
+def library_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each library was sequenced: reads assigned, reads lost and why, spike-ins, features seen."""
+    ingest = read_counts(TB.read_table(spark, data_dir, TB.COUNT_SHEET), TB.read_table(spark, data_dir, TB.COUNT_LINES),
+                         with_summary=True)
+    return R.library_quality(ingest.samples, ingest.counts)
+
+
 def abundance_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean abundances per sample and transcript; directories without a sheet row are reported."""
     a = _abundance(spark, data_dir, with_annotation=False)

@@ -49,12 +49,13 @@ def count_samples(sheet: DataFrame) -> DataFrame:
     )
 
 
-def read_counts(sheet: DataFrame, lines: DataFrame) -> CountIngest:
+def read_counts(sheet: DataFrame, lines: DataFrame, with_summary: bool = False) -> CountIngest:
     """Clean count table: one row per (sample, feature) that has exactly one valid line.
 
     Lines join the sheet on the trimmed file name. Summary rows are dropped, exact copies of a
     line count once, and a (sample, feature) with several different lines, a missing count or
-    a negative count is rejected as a whole. Absent features are not filled here.
+    a negative count is rejected as a whole. Absent features are not filled here. ``with_summary``
+    keeps the summary rows, under the same rules.
     """
     samples = count_samples(sheet)
     tidy = lines.select(
@@ -62,7 +63,8 @@ def read_counts(sheet: DataFrame, lines: DataFrame) -> CountIngest:
         clean("feature_id").alias("feature_id"),
         F.col("raw_count").cast("bigint").alias("raw_count"),
     )
-    features = tidy.filter(F.col("feature_id").isNotNull() & ~F.col("feature_id").startswith("__"))
+    is_feature = F.col("feature_id").isNotNull() & (F.lit(with_summary) | ~F.col("feature_id").startswith("__"))
+    features = tidy.filter(is_feature)
     joined = features.join(
         samples.select("sample_id", F.col("path").alias("file_name")), "file_name", "inner"
     )
@@ -95,7 +97,7 @@ def read_counts(sheet: DataFrame, lines: DataFrame) -> CountIngest:
     rejected_keys = joined.join(bad_keys, ["sample_id", "feature_id"]).select(
         "file_name", "feature_id", "raw_count", "sample_id", "reason"
     ).distinct()
-    summary = tidy.filter(F.col("feature_id").isNull() | F.col("feature_id").startswith("__")).select(
+    summary = tidy.filter(~is_feature).select(
         "file_name", "feature_id", "raw_count", F.lit(None).cast("string").alias("sample_id"),
         F.when(F.col("feature_id").isNull(), "no_feature_id").otherwise("summary_row").alias("reason"),
     )
