@@ -15,7 +15,7 @@ from ..operators.normalization import unit_factors
 from ..session import output_dir, set_aside
 from ..sinks import writers as W
 from ..sources import tables as TB
-from ..sources.abundances import select_samples, with_time_points
+from ..sources.abundances import sample_replicates, select_samples, with_time_points
 from ..sources.audit import audit_inputs
 from ..sources.counts import read_counts
 from .abundance_analysis import AbundanceAnalysis
@@ -95,10 +95,12 @@ def analysis_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     the loaded tables with their row counts."""
     a = _abundance(spark, data_dir)
     tables = {"samples": a.samples, "observations": a.obs, "filter": a.passes, "factors": a.factors,
-              "log_values": a.y, "tech_var": a.tech_var, "fits": a.shrunk.drop("terms", "xtx_inv", "b"),
+              "log_values": a.y, "tech_var": a.tech_var, "fits": a.shrunk, "design": a.design,
+              "normalized": a.normalized, "bootstraps": sample_replicates(a.samples, a.replicate_rows),
               "wald": a.wald, "lrt": a.lrt, "annotation": a.annotation}
     params = {"formula": "+".join(a.terms), "min_est": a.min_est, "min_prop": a.min_prop,
-              "max_bootstrap": a.max_bootstrap, "sig_level": a.sig_level}
+              "max_bootstrap": a.max_bootstrap, "sig_level": a.sig_level, "cohort_by": a.cohort_by,
+              "select": a.select, "gene_level": a.gene_level}
     out = output_dir(spark, "saved_analysis")
     W.save_analysis(tables, params, out)
     loaded, loaded_params = W.load_analysis(spark, out)
