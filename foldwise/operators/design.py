@@ -3,7 +3,7 @@
 Terms are additive: an intercept, then for each factor one indicator per non-baseline level
 (levels in binary order, the first is the baseline) named ``<factor><level>``; a numeric
 covariate stays one continuous column. Interactions ``a:b`` multiply the columns of ``a``
-and ``b``.
+and ``b``. The columns follow the order of the formula's terms.
 """
 
 from __future__ import annotations
@@ -37,43 +37,29 @@ def encode_design(members: DataFrame, samples: DataFrame, terms: list[str], nume
     ``members`` has ``cohort_id, sample_id``; ``samples`` holds the covariates. A sample with
     a NULL covariate used by the design is rejected (absent).
     """
-    used = sorted({c for t in terms for c in t.split(":")})
+    used = list(dict.fromkeys(c for t in terms for c in t.split(":")))
     df = members.select("cohort_id", "sample_id").join(samples.select("sample_id", *[c for c in used if c != "sample_id"]), "sample_id")
     for c in used:
         df = df.filter(F.col(c).isNotNull())
-    blocks = [df.select("cohort_id", "sample_id", F.lit(INTERCEPT).alias("term"), F.lit(0).alias("block"),
-                        F.lit("").alias("level"), F.lit(1.0).alias("value"))]
-    factor_cols = {}
-    for b, c in enumerate(used, start=1):
+    columns = {}
+    for c in used:
         if c in numeric:
-            factor_cols[c] = df.select("cohort_id", "sample_id", F.lit(c).alias("term"), F.lit(b).alias("block"),
-                                       F.lit("").alias("level"), F.col(c).cast("double").alias("value"))
+            columns[c] = df.select("cohort_id", "sample_id", F.lit(c).alias("term"), F.col(c).cast("double").alias("value"))
         else:
             levels = df.select("cohort_id", F.col(c).alias("level")).distinct().withColumn(
                 "li", F.row_number().over(Window.partitionBy("cohort_id").orderBy("level")))
-            non_base = levels.filter(F.col("li") > 1)
-            factor_cols[c] = df.select("cohort_id", "sample_id", F.col(c).alias("own")).join(non_base, "cohort_id").select(
-                "cohort_id", "sample_id", F.concat(F.lit(c), F.col("level")).alias("term"), F.lit(b).alias("block"),
-                "level", (F.col("own") == F.col("level")).cast("double").alias("value"))
-    for t in terms:
-        parts = t.split(":")
-        if len(parts) == 1:
-            blocks.append(factor_cols[parts[0]])
-        else:
-            acc = factor_cols[parts[0]].select("cohort_id", "sample_id", F.col("term").alias("t0"),
-                                               F.col("level").alias("l0"), F.col("value").alias("v0"))
-            for k, p in enumerate(parts[1:], start=1):
-                nxt = factor_cols[p].select("cohort_id", "sample_id", F.col("term").alias(f"t{k}"),
-                                            F.col("level").alias(f"l{k}"), F.col("value").alias(f"v{k}"))
-                acc = acc.join(nxt, ["cohort_id", "sample_id"])
-                acc = acc.select("cohort_id", "sample_id", F.concat_ws(":", "t0", f"t{k}").alias("t0"),
-                                 F.concat_ws(":", "l0", f"l{k}").alias("l0"), (F.col("v0") * F.col(f"v{k}")).alias("v0"))
-            blocks.append(acc.select("cohort_id", "sample_id", F.col("t0").alias("term"),
-                                     F.lit(100 + len(blocks)).alias("block"), F.col("l0").alias("level"),
-                                     F.col("v0").alias("value")))
-    out = blocks[0]
-    for b in blocks[1:]:
-        out = out.unionByName(b)
+            columns[c] = df.select("cohort_id", "sample_id", F.col(c).alias("own")).join(levels.filter("li > 1"), "cohort_id").select(
+                "cohort_id", "sample_id", F.concat(F.lit(c), F.col("level")).alias("term"),
+                (F.col("own") == F.col("level")).cast("double").alias("value"))
+    out = df.select("cohort_id", "sample_id", F.lit(INTERCEPT).alias("term"), F.lit(1.0).alias("value"), F.lit(0).alias("block"))
+    for block, t in enumerate(terms, start=1):
+        first, *others = t.split(":")
+        product = columns[first]
+        for c in others:
+            factor = columns[c].select("cohort_id", "sample_id", F.col("term").alias("t"), F.col("value").alias("v"))
+            product = product.join(factor, ["cohort_id", "sample_id"]).select(
+                "cohort_id", "sample_id", F.concat_ws(":", "term", "t").alias("term"), (F.col("value") * F.col("v")).alias("value"))
+        out = out.unionByName(product.withColumn("block", F.lit(block)))
     order = out.select("cohort_id", "term", "block").distinct().withColumn(
         "pos", (F.row_number().over(Window.partitionBy("cohort_id").orderBy("block", "term")) - 1).cast("int"))
     return out.join(order, ["cohort_id", "term", "block"]).select("cohort_id", "sample_id", "term", "pos", "value")

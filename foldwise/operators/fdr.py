@@ -1,35 +1,42 @@
 """Benjamini-Hochberg adjustment and independent filtering.
 
-A test family is one contrast or term in one cohort. Work per family is a window over the
-family's features; the number of features is fixed by the annotation (genes or transcripts),
-not by the number of samples or bootstraps, so a family's window stays bounded.
+A test family is one contrast or term in one cohort. It may hold any number of features: ranks and
+minima are found within narrow ranges of p-values and carried from range to range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .ranking import rank_rows
 
 
-def adjust_fdr(df: DataFrame, family: list[str], p: str = "p_value", out: str = "p_adj",
-               order_key: str = "feature_id") -> DataFrame:
+def _p_range(p: str) -> Column:
+    """A number that grows with p: steps of 1/256, and of one power of two below the first step."""
+    return F.when(F.col(p) >= 1 / 256, F.floor(F.col(p) * 256)).otherwise(F.coalesce(F.floor(F.log2(p)), F.lit(-2000)))
+
+
+def adjust_fdr(df: DataFrame, family: list[str], p: str = "p_value", out: str = "p_adj") -> DataFrame:
     """BH: ``q_(k) = min(1, min_{r >= k} n p_(r) / r)``, n = non-null p-values of the family.
 
-    NULL p-values keep a NULL adjusted value and are excluded from n and from the ranks.
+    NULL p-values keep a NULL adjusted value and are excluded from n and from the ranks. Equal
+    p-values have equal results, so each is worked out once.
     """
-    tested = df.filter(F.col(p).isNotNull())
-    untested = df.filter(F.col(p).isNull()).withColumn(out, F.lit(None).cast("double"))
-    asc = Window.partitionBy(*family).orderBy(F.col(p).asc(), F.col(order_key).asc())
-    ranked = tested.withColumn("_rank", F.row_number().over(asc)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(*family))
-    )
-    desc = Window.partitionBy(*family).orderBy(F.col("_rank").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    adjusted = ranked.withColumn(
-        out, F.least(F.lit(1.0), F.min(F.col("_n") * F.col(p) / F.col("_rank")).over(desc))
-    ).drop("_rank", "_n")
-    return adjusted.unionByName(untested)
+    values = df.filter(F.col(p) <= 1).groupBy(*family, p).agg(F.count(F.lit(1)).alias("_c")).withColumn("_range", _p_range(p))
+    whole, inside = Window.partitionBy(*family), Window.partitionBy(*family, "_range")
+    ranges = values.groupBy(*family, "_range").agg(F.sum("_c").alias("_c")).select(
+        *family, "_range", (F.sum("_c").over(whole.orderBy("_range")) - F.col("_c")).alias("_before"),
+        F.sum("_c").over(whole).alias("_n"))
+    rank = F.col("_before") + F.sum("_c").over(inside.orderBy(p))
+    ratios = values.join(ranges, [*family, "_range"]).withColumn("_q", F.col("_n") * F.col(p) / rank)
+    above = whole.orderBy("_range").rowsBetween(1, Window.unboundedFollowing)
+    later = ratios.groupBy(*family, "_range").agg(F.min("_q").alias("_q")).select(
+        *family, "_range", F.min("_q").over(above).alias("_later"))
+    adjusted = ratios.join(later, [*family, "_range"]).select(
+        *family, p, F.least(F.lit(1.0), "_later", F.min("_q").over(inside.orderBy(F.desc(p)))).alias(out))
+    return df.join(adjusted, [*family, p], "left").select(*df.columns, out)
 
 
 def independent_filter(df: DataFrame, family: list[str], alpha: float = 0.1, n_theta: int = 50,
@@ -83,10 +90,8 @@ def independent_filter(df: DataFrame, family: list[str], alpha: float = 0.1, n_t
 
 def _cutoffs(df: DataFrame, thetas: DataFrame, family: list[str], filter_col: str) -> DataFrame:
     """Quantile of ``filter_col`` per family at each theta, by ranks (type 7)."""
-    w = Window.partitionBy(*family).orderBy(F.col(filter_col))
-    ranked = df.select(*family, filter_col).withColumn("_r", (F.row_number().over(w) - 1).cast("double")).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(*family))
-    )
+    ranked = rank_rows(df.select(*family, filter_col), family, [filter_col], out="_r", total="_n").withColumn(
+        "_r", (F.col("_r") - 1).cast("double"))
     pos = thetas.join(ranked.select(*family, "_n").distinct(), family).withColumn(
         "_h", F.col("_theta") * (F.col("_n") - 1)
     ).withColumn("_lo", F.floor("_h").cast("double")).withColumn("_hi", F.ceil("_h").cast("double"))

@@ -16,13 +16,14 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import ship_package
 
 from ..functions import columns as C
+from .ranking import rank_rows
 
 
 def _shipped(df):
@@ -59,9 +60,9 @@ def fit_models(packed_y: DataFrame, models: DataFrame, tech: DataFrame) -> DataF
 def trend_support(fits: DataFrame, bins: int = 100, lower: float = 0.25, upper: float = 0.75) -> DataFrame:
     """Bin features by rank of mean; flag those whose floored raw variance lies inside their
     bin's interquartile range (zero variances are left out of the quartiles and unflagged)."""
-    w = Window.partitionBy("cohort_id", "model").orderBy("mean_obs")
-    df = fits.withColumn("raw_var_pmax", F.greatest(F.col("raw_var"), F.lit(0.0))).withColumn(
-        "bin", F.least(F.ceil(F.cume_dist().over(w) * bins), F.lit(bins)).cast("int"))
+    df = rank_rows(fits, ["cohort_id", "model"], ["mean_obs"], out="_r", total="_n", ties_last=True)
+    df = df.withColumn("raw_var_pmax", F.greatest(F.col("raw_var"), F.lit(0.0))).withColumn(
+        "bin", F.least(F.ceil(F.col("_r") / F.col("_n") * bins), F.lit(bins)).cast("int")).drop("_r", "_n")
     q = df.filter(F.col("raw_var_pmax") > 0).groupBy("cohort_id", "model", "bin").agg(
         F.percentile("raw_var_pmax", lower).alias("q_lo"), F.percentile("raw_var_pmax", upper).alias("q_hi"))
     df = df.join(q, ["cohort_id", "model", "bin"], "left")
@@ -142,7 +143,7 @@ def variance_curve(support: DataFrame) -> DataFrame:
 def evaluate_curve(df: DataFrame, curve: DataFrame, x: str = "mean_obs", out: str = "smooth_var") -> DataFrame:
     """Cubic Hermite interpolation of the curve at ``x``, raised to the fourth power.
 
-    Means outside the vertex range take the nearest end value.
+    Means outside the vertex range take the nearest end value; a model without a curve gets 0.
     """
     j = df.join(curve, ["cohort_id", "model"], "left")
     nv = F.size("vx")
@@ -158,13 +159,12 @@ def evaluate_curve(df: DataFrame, curve: DataFrame, x: str = "mean_obs", out: st
     t2, t3 = t * t, t * t * t
     val = (F.lit(2.0) * t3 - F.lit(3.0) * t2 + 1) * f0 + (t3 - F.lit(2.0) * t2 + t) * h * s0 + (
         F.lit(-2.0) * t3 + F.lit(3.0) * t2) * f1 + (t3 - t2) * h * s1
-    return j.withColumn(out, F.pow(val, 4)).drop("_xc", "_k", "vx", "vf", "vs")
+    return j.withColumn(out, F.coalesce(F.pow(val, 4), F.lit(0.0))).drop("_xc", "_k", "vx", "vf", "vs")
 
 
 def shrink_variance(smoothed: DataFrame) -> DataFrame:
     """``final_var = max(smooth, raw)``, ``total_var = final + technical``."""
-    final = F.when(F.col("smooth_var").isNull(), F.col("raw_var")).otherwise(F.greatest("smooth_var", "raw_var"))
-    return smoothed.withColumn("final_var", final).withColumn("total_var", F.col("final_var") + F.col("tech_var"))
+    return smoothed.withColumn("final_var", F.greatest("smooth_var", "raw_var")).withColumn("total_var", F.col("final_var") + F.col("tech_var"))
 
 
 def wald_tests(shrunk: DataFrame) -> DataFrame:

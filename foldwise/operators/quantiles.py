@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .ranking import rank_rows
 
 
 def weighted_quantile(df: DataFrame, keys: list[str], x: str, w: str | None, prob: float,
@@ -68,10 +69,8 @@ def weighted_quantile(df: DataFrame, keys: list[str], x: str, w: str | None, pro
 
 def trimmed_mean(df: DataFrame, keys: list[str], x: str, trim: float, out: str = "trimmed_mean") -> DataFrame:
     """Mean after dropping ``floor(n * trim)`` values from each end (R's ``mean(x, trim=)``)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(x))
-    ranked = df.select(*keys, x).filter(F.col(x).isNotNull()).withColumn("_r", F.row_number().over(w)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    ).withColumn("_k", F.floor(F.col("_n") * F.lit(trim)))
+    ranked = rank_rows(df.select(*keys, x).filter(F.col(x).isNotNull()), keys, [x], out="_r", total="_n").withColumn(
+        "_k", F.floor(F.col("_n") * F.lit(trim)))
     return ranked.filter((F.col("_r") > F.col("_k")) & (F.col("_r") <= F.col("_n") - F.col("_k"))).groupBy(*keys).agg(
         F.avg(x).alias(out)
     )

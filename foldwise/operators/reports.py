@@ -7,10 +7,11 @@ literal 0.584963 is kept: it is slightly above log2(1.5)); off-scale is adjusted
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from .ranking import rank_rows
 
 STAT_COLUMNS = ["base_mean", "log2_fc", "lfc_se", "stat", "p_value", "p_adj"]
 SUB_LFC = 0.584963
@@ -49,8 +50,7 @@ def off_scale_hits(results: DataFrame, floor: float = OFF_SCALE) -> DataFrame:
 
 def rank_results(results: DataFrame, family: list[str] = PAIR) -> DataFrame:
     """Ascending adjusted p, NULL last, ties by feature id."""
-    w = Window.partitionBy(*family).orderBy(F.col("p_adj").asc_nulls_last(), F.col("feature_id"))
-    return results.withColumn("rank", F.row_number().over(w))
+    return rank_rows(results, family, [F.col("p_adj").asc_nulls_last(), "feature_id"])
 
 
 def tiered_report(complete: DataFrame) -> DataFrame:
@@ -125,9 +125,7 @@ def volcano_table_abundance(wald: DataFrame, fdr: float = 0.1) -> DataFrame:
 def qq_table(wald: DataFrame, fdr: float = 0.1) -> DataFrame:
     """Ordered Wald statistics against normal quantiles at ``(rank - 0.5) / n``."""
     ok = wald.filter(F.col("wald_stat").isNotNull())
-    w = Window.partitionBy("cohort_id", "term").orderBy("wald_stat", "feature_id")
-    df = ok.withColumn("rank", F.row_number().over(w)).withColumn(
-        "n", F.count(F.lit(1)).over(Window.partitionBy("cohort_id", "term")))
+    df = rank_rows(ok, ["cohort_id", "term"], ["wald_stat", "feature_id"], total="n")
     return df.select("cohort_id", "term", "feature_id", "rank", "wald_stat",
                      C.normal_quantile((F.col("rank") - 0.5) / F.col("n")).alias("theoretical"),
                      (F.col("q_value") <= fdr).alias("significant"))

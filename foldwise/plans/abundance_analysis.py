@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import number
 from ..operators import abundance as AB
 from ..operators import cohorts as CO
 from ..operators import linear_model as LM
@@ -32,7 +33,8 @@ from ..sources import tables as TB
 class AbundanceAnalysis:
     """Lazily built tables of the abundance analysis.
 
-    Parameters mirror the options of a command-line run: ``formula`` (design terms),
+    Parameters mirror the options of a command-line run: ``formula`` (design terms), ``numeric``
+    (covariates of it that are numbers, each one continuous column),
     ``cohort_by`` (covariate splitting the samples into cohorts, or None for one cohort),
     ``select`` (``(column, value)`` sample selection), ``max_bootstrap``, ``min_est`` and
     ``min_prop`` (prevalence filter), ``normaliser`` (callable returning factors; the
@@ -44,9 +46,10 @@ class AbundanceAnalysis:
                  annotation: DataFrame | None = None, formula: str = "condition", cohort_by: str | None = None,
                  select: tuple[str, str] | None = None, max_bootstrap: int | None = None, min_est: float = 5,
                  min_prop: float = 0.47, normaliser=median_of_ratios, feature_filter=None,
-                 gene_level: bool = False, sig_level: float = 0.1):
+                 gene_level: bool = False, sig_level: float = 0.1, numeric: tuple[str, ...] = ()):
         self.sheet, self.abundance_rows, self.bootstrap_rows, self.annotation_rows = sheet, abundances, bootstraps, annotation
-        self.terms = parse_terms(formula)
+        self.terms, self.numeric = parse_terms(formula), tuple(numeric)
+        self.covariates = list(dict.fromkeys(c for t in self.terms for c in t.split(":")))
         self.cohort_by, self.select = cohort_by, select
         self.max_bootstrap, self.min_est, self.min_prop = max_bootstrap, min_est, min_prop
         self.normaliser, self.feature_filter = normaliser, feature_filter
@@ -98,14 +101,21 @@ class AbundanceAnalysis:
         return materialize(self.annotation_ingest.clean, "annotation")
 
     # cohorts and design -----------------------------------------------------------------------
+    @cached_property
+    def encoded_samples(self) -> DataFrame:
+        """All samples; a numeric covariate that is no finite number is NULL."""
+        return self.samples.withColumns({c: number(c) for c in self.numeric})
+
     @cached_property
     def design_samples(self) -> DataFrame:
-        """Samples with every design covariate present (others are rejected by the design)."""
-        s = self.samples
-        for t in self.terms:
-            for c in t.split(":"):
-                s = s.filter(F.col(c).isNotNull())
-        return s
+        """Samples with every design covariate present; :attr:`left_out` lists the others."""
+        return self.encoded_samples.dropna(subset=self.covariates) if self.covariates else self.samples
+
+    @cached_property
+    def left_out(self) -> DataFrame:
+        """Samples that the design can't use, with the covariates they lack."""
+        lacking = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in self.covariates])
+        return self.encoded_samples.select("sample_id", lacking.alias("missing_covariates")).filter("missing_covariates != ''")
 
     @cached_property
     def members(self) -> DataFrame:
@@ -130,11 +140,16 @@ class AbundanceAnalysis:
 
     @cached_property
     def design(self) -> DataFrame:
-        return encode_design(self.index.select("cohort_id", "sample_id"), self.samples, self.terms)
+        return encode_design(self.index.select("cohort_id", "sample_id"), self.encoded_samples, self.terms, self.numeric)
 
     @cached_property
     def models(self) -> DataFrame:
-        return materialize(model_matrices(self.design), "design_models")
+        """Model matrices; a single cohort whose design can't be fitted is an error."""
+        models = materialize(model_matrices(self.design), "design_models")
+        if self.cohort_by is None:
+            for m in models.filter("model = 'full' AND NOT full_rank").select("m", "p").collect():
+                raise ValueError(f"the design has {m.p} columns for {m.m} samples, or columns that depend on each other")
+        return models
 
     # preparation ------------------------------------------------------------------------------
     @cached_property
@@ -232,6 +247,8 @@ class AbundanceAnalysis:
 
     @cached_property
     def wald(self) -> DataFrame:
+        if not self.terms:
+            raise ValueError("a Wald test needs a design with more than the intercept")
         w = adjust_fdr(LM.wald_tests(self.shrunk), ["cohort_id", "term"], out="q_value")
         return materialize(self._annotate(w), "wald_results")
 

@@ -7,11 +7,14 @@ what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports as R
+from ..operators.comparisons import combine_cohorts, compare_with_abundances
+from ..operators.covariates import explained_by_covariates
 from ..operators.normalization import unit_factors
+from ..operators.ranking import rank_rows
 from ..session import output_dir, set_aside
 from ..sinks import writers as W
 from ..sources import tables as TB
@@ -533,11 +536,11 @@ def timepoint_wald_slice(spark, data_dir):
     set_aside(a.models.filter("model = 'full' AND NOT full_rank").select(
         time_point.alias("time_point"), F.when(F.col("m") <= F.col("p"), "too_few_samples").otherwise(
             "dependent_design_columns").alias("reason")), "untestable_time_points")
-    w = Window.partitionBy("cohort_id", "term").orderBy(F.col("q_value").asc_nulls_last(), F.col("feature_id"))
-    return a.wald.select(
+    ranked = rank_rows(a.wald, ["cohort_id", "term"], [F.col("q_value").asc_nulls_last(), "feature_id"])
+    return ranked.select(
         time_point.alias("time_point"), "term", "feature_id", "b", F.col("smooth_sigma_sq").alias("smooth_var"), "se_b",
         "p_value", "q_value", F.coalesce(F.col("q_value") <= 0.1, F.lit(False)).alias("significant"),
-        F.row_number().over(w).cast("bigint").alias("rank"))
+        F.col("rank").cast("bigint"))
 
 
 def gene_level_wald(spark, data_dir):
@@ -546,3 +549,44 @@ def gene_level_wald(spark, data_dir):
 
 def gene_level_lrt(spark, data_dir):
     return _abundance(spark, data_dir, gene_level=True).lrt
+
+
+def covariate_wald_analysis(spark, data_dir):
+    """Condition effects on transcripts, adjusted for localization and for RNA quality as a number.
+
+    Samples without either covariate are set aside.
+    """
+    a = _abundance(spark, data_dir, with_annotation=False, formula="condition + localization + rin", numeric=("rin",))
+    set_aside(a.left_out, "samples_without_covariates")
+    places = a.models.filter("model = 'full'").select("cohort_id", F.posexplode("terms").alias("pos", "term"))
+    return a.wald.join(places, ["cohort_id", "term"]).select(
+        "term", "pos", "feature_id", "b", F.col("smooth_sigma_sq").alias("smooth_var"), "se_b", "p_value", "q_value")
+
+
+# comparisons ----------------------------------------------------------------------------------
+
+def component_covariates(spark, data_dir):
+    """Which recorded covariates explain the two main components of the abundances."""
+    a = _abundance(spark, data_dir, with_annotation=False)
+    return explained_by_covariates(_one(a.pca_scores).filter("component <= 2").select("sample_id", "component", "score"),
+                                   a.samples, ["condition", "cell", "localization", "batch"], ["rin"])
+
+
+def cross_cohort_effects(spark, data_dir):
+    """Condition effects combined over time points and, separately, over series."""
+    return combine_cohorts(_counts(spark, data_dir).results)
+
+
+def count_abundance_concordance(spark, data_dir):
+    """Every gene's condition effect from the count files beside the one from transcript abundances.
+
+    Genes found on one side only, and pairs that lack abundances, are set aside.
+    """
+    c, a = _counts(spark, data_dir), _abundance(spark, data_dir)
+    members = c.cohorts.select("cohort_id", "sample_id", "condition").join(
+        a.obs.select("sample_id").distinct(), "sample_id", "left_semi")
+    matched, one_sided, without = compare_with_abundances(
+        c.results, _one(a.gene_table).select("gene_id", "sample_id", "est_counts"), members)
+    set_aside(one_sided, "genes_found_on_one_side")
+    set_aside(without, "pairs_without_abundances")
+    return matched
