@@ -14,23 +14,14 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ..session import ship_package
 
 from ..functions import columns as C
+from ..session import materialize
 from .ranking import rank_rows
 
 
-def _shipped(df):
-    ship_package(df.sparkSession)
-    return df
-
-
 def _dot(a, b):
     return F.aggregate(F.zip_with(a, b, lambda u, v: u * v), F.lit(0.0), lambda s, t: s + t)
 
@@ -70,74 +61,46 @@ def trend_support(fits: DataFrame, bins: int = 100, lower: float = 0.25, upper:
     return df.withColumn("in_iqr", F.coalesce(inside, F.lit(False))).drop("q_lo", "q_hi")
 
 
-CURVE_SCHEMA = T.StructType([
-    T.StructField("cohort_id", T.StringType()), T.StructField("model", T.StringType()),
-    T.StructField("vx", T.ArrayType(T.DoubleType())), T.StructField("vf", T.ArrayType(T.DoubleType())),
-    T.StructField("vs", T.ArrayType(T.DoubleType())),
-])
-
-
-def local_quadratic(x: np.ndarray, y: np.ndarray, at: np.ndarray, span: float = 0.75):
-    """Tricube-weighted local quadratic regression: value and slope at each point of ``at``."""
-    n = len(x)
-    q = max(min(int(math.floor(n * span)), n), 1)
-    vals, slopes = np.empty(len(at)), np.empty(len(at))
-    for k, v in enumerate(at):
-        d = np.abs(x - v)
-        h = np.partition(d, q - 1)[q - 1]
-        if span > 1:
-            h = h * span
-        if h <= 0:
-            w = (d == 0).astype(float)
-        else:
-            u = np.clip(d / h, 0.0, 1.0)
-            w = (1 - u**3) ** 3
-        dx = x - v
-        a = np.stack([np.ones(n), dx, dx * dx], axis=1)
-        aw = a * w[:, None]
-        coef = np.linalg.lstsq(aw.T @ a, aw.T @ y, rcond=None)[0]
-        vals[k], slopes[k] = coef[0], coef[1]
-    return vals, slopes
-
-
-def kd_vertices(x: np.ndarray, span: float = 0.75, cell: float = 0.2) -> np.ndarray:
-    """Cell boundaries of a one-dimensional k-d tree over ``x`` (median splits), with the
-    bounding box widened by 0.5% of the range; the smoothed curve is interpolated between them."""
-    xs = np.sort(x)
-    n = len(xs)
-    fc = max(int(math.floor(n * span * cell)), 1)
-    lo, hi = xs[0], xs[-1]
-    margin = 0.005 * max(hi - lo, 1e-10 * max(abs(lo), abs(hi)) + 1e-30)
-    verts = {lo - margin, hi + margin}
-    stack = [(0, n - 1)]
-    while stack:
-        l, u = stack.pop()
-        if u - l + 1 <= fc:
-            continue
-        m = (l + u) // 2
-        v = (xs[m] + xs[m + 1]) / 2.0
-        if v <= xs[l] or v >= xs[u]:
-            continue
-        verts.add(float(v))
-        stack.extend([(l, m), (m + 1, u)])
-    return np.array(sorted(verts))
-
-
-def _curve(pdf: pd.DataFrame) -> pd.DataFrame:
-    x = pdf["mean_obs"].to_numpy(dtype=float)
-    y = np.sqrt(np.sqrt(pdf["raw_var_pmax"].to_numpy(dtype=float)))
-    vx = kd_vertices(x)
-    vf, vs = local_quadratic(x, y, vx)
-    return pd.DataFrame([(pdf["cohort_id"].iloc[0], pdf["model"].iloc[0], vx.tolist(), vf.tolist(), vs.tolist())],
-                        columns=CURVE_SCHEMA.names)
-
-
-def variance_curve(support: DataFrame) -> DataFrame:
-    """LOESS (span 0.75, degree 2) of the fourth root of the floored raw variance on the mean,
-    fitted on the supporting features; one curve per cohort and model, as vertex values and
-    slopes. The points of one curve are at most one per feature."""
-    pts = support.filter("in_iqr").select("cohort_id", "model", "mean_obs", "raw_var_pmax")
-    return _shipped(pts).groupBy("cohort_id", "model").applyInPandas(_curve, CURVE_SCHEMA)
+def variance_curve(support: DataFrame, span: float = 0.75, pieces: int = 16) -> DataFrame:
+    """Smoothed fourth root of the floored raw variance against the mean, from the supporting features.
+
+    The curve has a vertex at the means' smallest and largest value and at ``pieces - 1`` quantiles
+    between. At each vertex a quadratic is fitted to the nearest ``span`` of all features, weighted by
+    closeness (tricube). Its normal equations are plain sums, so every task adds up its own features.
+    One row per cohort and model: positions ``vx``, values ``vf`` and slopes ``vs``.
+    """
+    model = ["cohort_id", "model"]
+    points = support.filter("in_iqr").select(*model, F.col("mean_obs").alias("x"), F.pow("raw_var_pmax", 0.25).alias("y"))
+    vertices = materialize(points.groupBy(*model).agg(F.array_distinct(F.percentile_approx(
+        "x", [k / pieces for k in range(pieces + 1)], 10_000)).alias("v")), "curve_vertices")
+    near = points.join(vertices, model).select(*model, "x", "y", F.explode("v").alias("v"))
+    widths = near.groupBy(*model, "v").agg(F.percentile_approx(F.abs(F.col("x") - F.col("v")), span, 10_000).alias("h"))
+    u = F.coalesce(F.try_divide(F.col("x") - F.col("v"), F.col("h")), F.lit(0.0))
+    within = near.join(materialize(widths, "curve_widths"), [*model, "v"]).withColumn("u", u).filter(
+        (F.abs("u") < 1) & ((F.col("h") > 0) | (F.col("x") == F.col("v"))))
+    within = within.withColumn("w", F.pow(1 - F.pow(F.abs("u"), 3), 3))
+    sums = within.groupBy(*model, "v", "h").agg(
+        *[F.sum(F.col("w") * F.pow("u", F.lit(k))).alias(f"s{k}") for k in range(5)],
+        *[F.sum(F.col("w") * F.pow("u", F.lit(k)) * F.col("y")).alias(f"t{k}") for k in range(3)])
+    value, slope = _quadratic_at_zero(*[F.col(f"s{k}") / F.col("s0") for k in range(1, 5)],
+                                      *[F.col(f"t{k}") / F.col("s0") for k in range(3)])
+    fitted = sums.select(*model, F.struct("v", value.alias("f"), F.coalesce(F.try_divide(slope, F.col("h")), F.lit(0.0)).alias("s")).alias("p"))
+    return fitted.groupBy(*model).agg(F.sort_array(F.collect_list("p")).alias("p")).select(
+        *model, F.col("p.v").alias("vx"), F.col("p.f").alias("vf"), F.col("p.s").alias("vs"))
+
+
+def _quadratic_at_zero(s1, s2, s3, s4, t0, t1, t2):
+    """Value and slope at 0 of the least-squares quadratic with the given mean moments.
+
+    Points at two places only get a line, points at one place their mean.
+    """
+    c11, c12, c22 = s2 - s1 * s1, s3 - s1 * s2, s4 - s2 * s2
+    d1, d2 = t1 - s1 * t0, t2 - s2 * t0
+    det = c11 * c22 - c12 * c12
+    curved, sloped = det > 1e-10 * c11 * c22, c11 > 1e-12
+    b = F.when(sloped & curved, F.try_divide(c22 * d1 - c12 * d2, det)).when(sloped, F.try_divide(d1, c11)).otherwise(0.0)
+    c = F.when(sloped & curved, F.try_divide(c11 * d2 - c12 * d1, det)).otherwise(0.0)
+    return t0 - b * s1 - c * s2, b
 
 
 def evaluate_curve(df: DataFrame, curve: DataFrame, x: str = "mean_obs", out: str = "smooth_var") -> DataFrame:
@@ -146,20 +109,15 @@ def evaluate_curve(df: DataFrame, curve: DataFrame, x: str = "mean_obs", out: st
     Means outside the vertex range take the nearest end value; a model without a curve gets 0.
     """
     j = df.join(curve, ["cohort_id", "model"], "left")
-    nv = F.size("vx")
-    xc = F.least(F.greatest(F.col(x), F.element_at("vx", 1)), F.element_at("vx", -1))
-    j = j.withColumn("_xc", xc)
-    k = F.least(F.greatest(F.size(F.filter("vx", lambda v: v <= F.col("_xc"))), F.lit(1)), nv - 1)
-    j = j.withColumn("_k", k)
-    x0, x1 = F.element_at("vx", F.col("_k")), F.element_at("vx", F.col("_k") + 1)
-    f0, f1 = F.element_at("vf", F.col("_k")), F.element_at("vf", F.col("_k") + 1)
-    s0, s1 = F.element_at("vs", F.col("_k")), F.element_at("vs", F.col("_k") + 1)
+    j = j.withColumn("_x", F.least(F.greatest(F.col(x), F.get("vx", F.lit(0))), F.element_at("vx", -1)))
+    j = j.withColumn("_k", F.greatest(F.least(F.size(F.filter("vx", lambda v: v <= F.col("_x"))), F.size("vx") - 1), F.lit(1)))
+    (x0, f0, s0), (x1, f1, s1) = [[F.get(c, F.col("_k") - 1 + i) for c in ("vx", "vf", "vs")] for i in (0, 1)]
     h = x1 - x0
-    t = (F.col("_xc") - x0) / h
+    t = (F.col("_x") - x0) / h
     t2, t3 = t * t, t * t * t
     val = (F.lit(2.0) * t3 - F.lit(3.0) * t2 + 1) * f0 + (t3 - F.lit(2.0) * t2 + t) * h * s0 + (
         F.lit(-2.0) * t3 + F.lit(3.0) * t2) * f1 + (t3 - t2) * h * s1
-    return j.withColumn(out, F.coalesce(F.pow(val, 4), F.lit(0.0))).drop("_xc", "_k", "vx", "vf", "vs")
+    return j.withColumn(out, F.pow(F.coalesce(val, f0, F.lit(0.0)), 4)).drop("_x", "_k", "vx", "vf", "vs")
 
 
 def shrink_variance(smoothed: DataFrame) -> DataFrame:

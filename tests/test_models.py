@@ -106,3 +106,26 @@ def test_contrast_reversal_negates_effect(spark, data_root):
     bad = j.filter((F.abs(F.col("f.log2_fc") + F.col("b.log2_fc")) > 1e-9) | (
         F.abs(F.col("f.p_value") - F.col("b.p_value")) > 1e-12)).count()
     assert j.count() > 0 and bad == 0
+
+
+def test_variance_curve_matches_a_dense_fit(spark):
+    rng = np.random.default_rng(8)
+    x, n = np.round(rng.gamma(3.0, 2.0, 400), 3), 400
+    v = (0.3 + 0.5 * np.exp(-x / 4) + rng.uniform(0, 0.1, n)) ** 4
+    rows = [("c", "full", float(a), float(b), True) for a, b in zip(x, v)] + [("c", "full", 3.0, 99.0, False)]
+    rows += [("flat", "full", 2.0, 1.0, True), ("flat", "full", 2.0, 16.0, True)]
+    support = spark.createDataFrame(rows, "cohort_id string, model string, mean_obs double, raw_var_pmax double, in_iqr boolean")
+    curve = LM.variance_curve(support)
+    got = {r.cohort_id: r for r in curve.collect()}
+    for at, value, slope in zip(got["c"].vx, got["c"].vf, got["c"].vs):
+        d = np.abs(x - at)
+        w = np.clip(1 - (d / np.sort(d)[int(n * 0.75) - 1]) ** 3, 0, None) ** 1.5
+        a = np.stack([np.ones(n), x - at, (x - at) ** 2], axis=1)
+        want = np.linalg.lstsq(a * w[:, None], v ** 0.25 * w, rcond=None)[0]
+        assert np.allclose([value, slope], want[:2], rtol=1e-6, atol=1e-8)
+    assert len(got["c"].vx) == 17 and (got["c"].vx[0], got["c"].vx[-1]) == (x.min(), x.max())
+    asked = spark.createDataFrame([("c", "full", got["c"].vx[4]), ("c", "full", 1e9), ("flat", "full", 5.0), ("none", "full", 1.0)],
+                                  "cohort_id string, model string, mean_obs double")
+    smooth = {(r.cohort_id, r.mean_obs): r.smooth_var for r in LM.evaluate_curve(asked, curve).collect()}
+    assert math.isclose(smooth["c", got["c"].vx[4]], got["c"].vf[4] ** 4) and math.isclose(smooth["c", 1e9], got["c"].vf[-1] ** 4)
+    assert math.isclose(smooth["flat", 5.0], 1.5 ** 4) and smooth["none", 1.0] == 0
