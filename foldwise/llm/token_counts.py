@@ -227,15 +227,18 @@ class PrefixCounter:
         return out
 
     def fitting(self, text: str, budget: int) -> int:
-        """Characters of the longest run of whole chunks from the start that has at most ``budget`` tokens."""
-        ends, totals, at, total = [0], [0], 0, 0
+        """Characters of the longest start of the text that has at most ``budget`` tokens."""
+        at, left = 0, budget
         for k, part in enumerate(self._segments(text)):
             for chunk in [part] if k % 2 else CHUNKS.findall(part) if part else []:
+                n = 1 if k % 2 else self.totals[chunk]
+                if n > left:
+                    # A token has at most ``longest`` characters, so no later prefix can fit.
+                    counts = self.chunk_prefixes(chunk[:(left + 1) * self.longest]) if left > 0 else []
+                    return at + max((i for i, c in enumerate(counts, 1) if c <= left), default=0)
                 at += len(chunk)
-                total += 1 if k % 2 else self.totals[chunk]
-                ends.append(at)
-                totals.append(total)
-        return ends[bisect_right(totals, budget) - 1]
+                left -= n
+        return at
 
 
 _COUNTERS: dict[int, PrefixCounter] = {}
@@ -254,7 +257,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, budget: int, text: str = "tex
 
     ``vocabulary`` is the path of a byte-level BPE definition (tokenizers' JSON), read once by the
     caller and shipped as a broadcast of the file's fixed size. ``fits_chars`` is the length of the
-    longest start of the text, cut between words, that has at most ``budget`` tokens. Null texts
+    longest start of the text that has at most ``budget`` tokens. Null texts
     count as empty: no tokens, nothing to cut.
     """
     spark = docs.sparkSession
