@@ -6,6 +6,7 @@ parameters used in production and returns a digest of the result per document.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,11 @@ from pyspark.sql import Window as W
 from foldwise.llm import (
     decontamination, fingerprints, language_model, line_duplicates, mixing, passage_duplicates, quality, sharding,
     token_counts)
+from foldwise.llm.centroid_clusters import cluster_vectors
 from foldwise.llm.near_duplicates import near_duplicate_groups
+from foldwise.llm.simhash import similar_documents
+from foldwise.llm.vector_codes import fit_codebooks, vector_code
+from foldwise.session import materialize
 from foldwise.sources.tables import read_table
 
 TOKEN_LIMIT = 1024
@@ -124,3 +129,36 @@ def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score_texts(docs, model).select(
         "doc_id", held_out("doc_id", 7).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group of documents with nearly equal ones."""
+    return similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def _digest(numbers) -> str:
+    return hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding among 16, and how closely the clusters fit."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    found = cluster_vectors(vectors, F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256))
+    digests = spark.createDataFrame(
+        [(k, _digest(c)) for k, c in enumerate(found.centroids.tolist())], "cluster int, centroid_sha256 string")
+    sums = found.assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(W.partitionBy()))  # a row per cluster
+    return found.assigned.join(F.broadcast(sums.join(digests, "cluster")), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 16 bytes for every embedding, and how much of the vectors it loses."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    books = fit_codebooks(vectors)
+    coded = materialize(vectors.select("vec_id", "label", vector_code("embedding", books).alias("c")).filter(
+        "c is not null").select("vec_id", "label", "c.*"), "vector-codes")
+    sums = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(_digest(x for b in books for x in b.entries.ravel().tolist())).alias("codebooks_sha256"))
