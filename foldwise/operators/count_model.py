@@ -22,7 +22,7 @@ from ..session import ship_package
 from ..functions import columns as C
 from . import nb_kernels as K
 from .matrix import unpack
-from .quantiles import trimmed_mean, weighted_quantile
+from .quantiles import exact_median, trimmed_mean, weighted_quantile
 
 
 def _shipped(df):
@@ -31,20 +31,30 @@ def _shipped(df):
 
 
 def model_meta(index: DataFrame, factors: DataFrame, levels: DataFrame) -> DataFrame:
-    """Per cohort: size factors and level numbers in matrix order, and the number of levels."""
+    """Per cohort: size factors and level numbers in matrix order, and the number of levels.
+
+    ``places`` tells where the samples of ``index`` stand in the cohort's whole count rows.
+    """
     rows = index.join(factors, ["cohort_id", "sample_id"]).join(
         levels.withColumnRenamed("level", "condition"), ["cohort_id", "condition"], "left"
     )
-    e = F.sort_array(F.collect_list(F.struct("idx", "size_factor", "level_index")))
+    e = F.sort_array(F.collect_list(F.struct("idx", "size_factor", "level_index", "place")))
     n_levels = levels.groupBy("cohort_id").agg(F.max("level_index").alias("n_levels"))
     return rows.groupBy("cohort_id").agg(e.alias("e")).join(n_levels, "cohort_id").select(
         "cohort_id",
         F.col("e.size_factor").alias("sf"),
         F.col("e.level_index").alias("lev"),
+        F.col("e.place").alias("places"),
         F.col("n_levels").cast("int").alias("n_levels"),
     )
 
 
+def model_rows(packed: DataFrame, meta: DataFrame) -> DataFrame:
+    """The counts of the samples that take part in the model, per cohort and feature."""
+    return packed.join(meta.select("cohort_id", "places"), "cohort_id").select(
+        "cohort_id", "feature_id", F.transform("places", lambda p: F.get("counts", p)).alias("counts"))
+
+
 def _by_cohort(pdf: pd.DataFrame):
     for cohort, part in pdf.groupby("cohort_id", sort=False):
         y = np.stack(part["counts"].to_numpy()).astype(float)
@@ -116,10 +126,9 @@ def dispersion_prior(disp: DataFrame, trend: DataFrame, sizes: DataFrame) -> Dat
     resid = disp.filter((~F.col("all_zero")) & (F.col("disp_gene") >= 100 * K.MIN_DISP)).join(trend, "cohort_id").select(
         "cohort_id", (F.log("disp_gene") - F.log("disp_trend")).alias("r")
     )
-    med = resid.groupBy("cohort_id").agg(F.median("r").alias("med"))
-    mad = resid.join(med, "cohort_id").groupBy("cohort_id").agg(
-        (F.lit(1.4826) * F.median(F.abs(F.col("r") - F.col("med")))).alias("s_lr")
-    )
+    off = resid.join(exact_median(resid, ["cohort_id"], "r", "med"), "cohort_id").select(
+        "cohort_id", F.abs(F.col("r") - F.col("med")).alias("off"))
+    mad = exact_median(off, ["cohort_id"], "off", "mad").select("cohort_id", (F.lit(1.4826) * F.col("mad")).alias("s_lr"))
     terms = disp.groupBy("cohort_id").agg(F.max("n_terms").alias("p"))
     df = mad.join(sizes, "cohort_id").join(terms, "cohort_id").withColumn("resid_df", F.col("n") - F.col("p"))
     expected = F.when(F.col("resid_df") > 0, C.trigamma(F.col("resid_df") / 2.0))
@@ -136,8 +145,8 @@ FIT_SCHEMA = T.StructType([
     T.StructField("cohort_id", T.StringType()), T.StructField("feature_id", T.StringType()),
     T.StructField("disp_map", T.DoubleType()), T.StructField("disp_final", T.DoubleType()),
     T.StructField("disp_outlier", T.BooleanType()), T.StructField("beta", T.ArrayType(T.DoubleType())),
-    T.StructField("cov", T.ArrayType(T.DoubleType())), T.StructField("converged", T.BooleanType()),
-    T.StructField("iterations", T.IntegerType()), T.StructField("max_cooks", T.DoubleType()),
+    T.StructField("cov", T.ArrayType(T.DoubleType())), T.StructField("fit_status", T.StringType()),
+    T.StructField("dispersion_design", T.StringType()), T.StructField("iterations", T.IntegerType()), T.StructField("max_cooks", T.DoubleType()),
     T.StructField("cooks_outlier", T.BooleanType()), T.StructField("replaced", T.BooleanType()),
     T.StructField("level_sums", T.ArrayType(T.DoubleType())),
     T.StructField("cooks", T.ArrayType(T.DoubleType())), T.StructField("action", T.ArrayType(T.IntegerType())),
@@ -148,6 +157,10 @@ def _clean_list(a):
     return [None if not np.isfinite(v) else float(v) for v in a]
 
 
+def _status(found, fitted):
+    return [K.FIT_STATUS[k] if ok else None for k, ok in zip(found, fitted)]
+
+
 def _fit_batches(batches):
     for pdf in batches:
         for cohort, part, y, s, lev, nl in _by_cohort(pdf):
@@ -164,7 +177,8 @@ def _fit_batches(batches):
                 "disp_map": mapd, "disp_final": fit["final_disp"], "disp_outlier": outl,
                 "beta": [(_clean_list(fit["beta"][i]) if ok[i] else None) for i in range(n)],
                 "cov": [(_clean_list(fit["cov"][i].ravel()) if ok[i] else None) for i in range(n)],
-                "converged": fit["converged"], "iterations": fit["iterations"].astype("int32"),
+                "fit_status": _status(fit["status"], ok),
+                "dispersion_design": "conditions" if y.shape[1] > nl else "intercept_only", "iterations": fit["iterations"].astype("int32"),
                 "max_cooks": fit["max_cooks"], "cooks_outlier": fit["cooks_outlier"],
                 "replaced": fit["replaced"], "level_sums": [list(map(float, r)) for r in sums],
                 "cooks": [_clean_list(r) for r in fit["cooks"]], "action": fit["action"].tolist(),
@@ -172,7 +186,12 @@ def _fit_batches(batches):
 
 
 def fit_counts(packed: DataFrame, meta: DataFrame, disp: DataFrame, trend: DataFrame, prior: DataFrame) -> DataFrame:
-    """MAP dispersions, GLM coefficients (log2) with covariance, Cook's distances per feature."""
+    """MAP dispersions, GLM coefficients (log2) with covariance, Cook's distances per feature.
+
+    ``fit_status`` says how the coefficients were reached (``nb_kernels.FIT_STATUS``, NULL without
+    counts). ``dispersion_design`` is ``intercept_only`` for a cohort without replicates, whose
+    dispersions take the differences between conditions for noise.
+    """
     rows = (
         packed.join(meta, "cohort_id")
         .join(disp.select("cohort_id", "feature_id", "disp_gene"), ["cohort_id", "feature_id"])
@@ -210,7 +229,8 @@ def contrast_tests(fits: DataFrame, moments: DataFrame, pairs: DataFrame) -> Dat
     ``log2_fc = beta_num - beta_den`` (baseline coefficient 0), ``lfc_se = sqrt(c' S c)``,
     two-sided normal p. A feature with a Cook's outlier gets a NULL p-value; when both levels
     have only zero counts, but another has not, the effect is 0 and p is 1. A feature without any
-    count has no fit: all its statistics are NULL.
+    count has no fit: all its statistics are NULL. ``fit_status`` and ``dispersion_design`` are those of
+    :func:`fit_counts`.
     """
     df = fits.join(pairs, "cohort_id").join(moments.select("cohort_id", "feature_id", "base_mean"),
                                             ["cohort_id", "feature_id"])
@@ -228,7 +248,8 @@ def contrast_tests(fits: DataFrame, moments: DataFrame, pairs: DataFrame) -> Dat
     p = F.when(F.col("_both_zero"), F.lit(1.0)).otherwise(F.col("_p_raw"))
     df = df.withColumn("p_value", F.when(F.col("cooks_outlier"), F.lit(None).cast("double")).otherwise(p))
     fitted = [F.when(F.col("beta").isNotNull(), F.col(c)).alias(c) for c in ("log2_fc", "lfc_se", "stat", "p_value")]
-    return df.select("cohort_id", "numerator", "denominator", "feature_id", "base_mean", *fitted)
+    return df.select("cohort_id", "numerator", "denominator", "feature_id", "base_mean", *fitted,
+                     "fit_status", "dispersion_design")
 
 
 # rlog ---------------------------------------------------------------------------------------
@@ -251,7 +272,7 @@ def rlog_prior_var(long_norm: DataFrame, moments: DataFrame, blind_trend: DataFr
 
 RLOG_SCHEMA = T.StructType([
     T.StructField("cohort_id", T.StringType()), T.StructField("feature_id", T.StringType()),
-    T.StructField("rlog", T.ArrayType(T.DoubleType())),
+    T.StructField("rlog", T.ArrayType(T.DoubleType())), T.StructField("fit_status", T.StringType()),
 ])
 
 
@@ -259,13 +280,13 @@ def _rlog_batches(batches):
     for pdf in batches:
         for cohort, part, y, s, lev, nl in _by_cohort(pdf):
             first = part.iloc[0]
-            vals = K.rlog_fit(y, s, float(first["disp_trend"]), float(first["beta_prior_var"]))
+            vals, found = K.rlog_fit(y, s, float(first["disp_trend"]), float(first["beta_prior_var"]))
             yield pd.DataFrame({"cohort_id": cohort, "feature_id": part["feature_id"].to_numpy(),
-                                "rlog": [list(map(float, r)) for r in vals]})
+                                "rlog": [list(map(float, r)) for r in vals], "fit_status": _status(found, y.sum(axis=1) > 0)})
 
 
 def regularized_log(packed: DataFrame, meta: DataFrame, blind_trend: DataFrame, prior: DataFrame) -> DataFrame:
-    """Packed rlog values (log2 scale) per cohort and feature."""
+    """Packed rlog values (log2 scale) per cohort and feature, and how their fit ended (NULL without counts)."""
     rows = packed.join(meta, "cohort_id").join(blind_trend, "cohort_id").join(prior, "cohort_id")
     return rows.transform(_shipped).mapInPandas(_rlog_batches, RLOG_SCHEMA)
 
@@ -273,7 +294,7 @@ def regularized_log(packed: DataFrame, meta: DataFrame, blind_trend: DataFrame,
 SHRINK_SCHEMA = T.StructType([
     T.StructField("cohort_id", T.StringType()), T.StructField("feature_id", T.StringType()),
     T.StructField("beta", T.ArrayType(T.DoubleType())), T.StructField("cov", T.ArrayType(T.DoubleType())),
-    T.StructField("converged", T.BooleanType()),
+    T.StructField("fit_status", T.StringType()),
 ])
 
 
@@ -286,7 +307,7 @@ def _shrink_batches(batches):
             n = len(part)
             beta = np.full((n, nl), np.nan)
             cov = np.full((n, nl, nl), np.nan)
-            conv = np.zeros(n, dtype=bool)
+            conv = np.full(n, 2)
             if ok.any():
                 b, c, cv = K.ridge_refit(y[ok], s, lev, nl, disp[ok], pv)
                 beta[ok], cov[ok], conv[ok] = b, c, cv
@@ -294,7 +315,7 @@ def _shrink_batches(batches):
                 "cohort_id": cohort, "feature_id": part["feature_id"].to_numpy(),
                 "beta": [(_clean_list(beta[i]) if ok[i] else None) for i in range(n)],
                 "cov": [(_clean_list(cov[i].ravel()) if ok[i] else None) for i in range(n)],
-                "converged": conv,
+                "fit_status": _status(conv, ok),
             })
 
 
@@ -321,5 +342,5 @@ def shrink_effects(packed: DataFrame, meta: DataFrame, fits: DataFrame, prior_va
         fits.select("cohort_id", "feature_id", "disp_final"), ["cohort_id", "feature_id"]
     ).join(prior_vars, "cohort_id")
     shrunk = rows.transform(_shipped).mapInPandas(_shrink_batches, SHRINK_SCHEMA)
-    keep = fits.drop("beta", "cov", "converged")
+    keep = fits.drop("beta", "cov", "fit_status")
     return keep.join(shrunk, ["cohort_id", "feature_id"])

@@ -47,10 +47,9 @@ def independent_filter(df: DataFrame, family: list[str], alpha: float = 0.1, n_t
     the share of zero means up to 0.95. Features with ``filter_col >= cutoff`` are adjusted
     together; ties between cutoffs go to the lowest. Adds ``filter_threshold``.
 
-    The rejections at one cutoff are ``max{r : n p_(r) / r < alpha}``, with ``n`` the tested
-    features kept by it. Only p-values below ``alpha`` can satisfy that, and their ranks do not
-    depend on the larger ones, so only those features are evaluated at every cutoff; ``n`` is a
-    map-side count. BH runs once in full, at the chosen cutoff.
+    The rejections at one cutoff are ``max{r : n p_(r) / r < alpha}``, with ``n`` the tested features
+    kept by it. They are read from a table that counts the p-values below ``alpha`` by range of p and by
+    the cutoffs that keep them; only ranges in which the limit may lie are put in order.
     """
     stats = df.groupBy(*family).agg(
         F.avg((F.col(filter_col) == 0).cast("double")).alias("_lower")
@@ -67,17 +66,7 @@ def independent_filter(df: DataFrame, family: list[str], alpha: float = 0.1, n_t
     # Cutoffs are one row per family and theta: a small table, whatever the feature count. It
     # feeds three branches, so it is written once instead of recomputing its windows.
     cuts = materialize(_cutoffs(df, thetas, family, filter_col), "filter_cutoffs")
-    kept = df.select(*family, filter_col, p).join(cuts.select(*family, "_k", "_cutoff"), family).filter(
-        F.col(filter_col) >= F.col("_cutoff"))
-    sizes = kept.groupBy(*family, "_k").agg(F.count(p).alias("_n"))
-    small = df.filter(F.col(p) < alpha).select(*family, "feature_id", filter_col, p).join(
-        cuts.select(*family, "_k", "_cutoff"), family).filter(F.col(filter_col) >= F.col("_cutoff"))
-    w = Window.partitionBy(*family, "_k").orderBy(F.col(p).asc(), F.col("feature_id").asc())
-    ranked = small.withColumn("_r", F.row_number().over(w)).join(sizes, [*family, "_k"])
-    passing = ranked.filter(F.col("_n") * F.col(p) / F.col("_r") < alpha).groupBy(*family, "_k").agg(
-        F.max("_r").alias("_rej"))
-    rejections = sizes.join(passing, [*family, "_k"], "left").select(
-        *family, "_k", F.coalesce(F.col("_rej"), F.lit(0)).alias("_rej"))
+    rejections = _rejections(df, cuts, family, filter_col, p, alpha)
     best = rejections.groupBy(*family).agg(
         F.min_by("_k", F.struct(-F.col("_rej"), F.col("_k"))).alias("_k")
     )
@@ -88,6 +77,33 @@ def independent_filter(df: DataFrame, family: list[str], alpha: float = 0.1, n_t
     return df.join(chosen, [*family, "feature_id"], "left").join(threshold, family, "left")
 
 
+def _rejections(df: DataFrame, cuts: DataFrame, family: list[str], filter_col: str, p: str, alpha: float) -> DataFrame:
+    """BH rejections ``_rej`` of every family at every cutoff ``_k``."""
+    limits = cuts.groupBy(*family).agg(F.sort_array(F.collect_list("_cutoff")).alias("_cutoffs"))
+    # A feature is kept by the first `_kept` cutoffs.
+    kept = F.size(F.filter("_cutoffs", lambda c: c <= F.col(filter_col)))
+    rows = df.filter(F.col(p).isNotNull()).join(limits, family).select(
+        *family, F.col(p).alias("_p"), _p_range(p).alias("_range"), kept.alias("_kept"))
+    counts = materialize(rows.groupBy(*family, "_kept", F.when(F.col("_p") < alpha, F.col("_range")).alias("_range")).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_p").alias("_least"), F.max("_p").alias("_most")), "p_value_counts")
+    each = counts.filter("_kept > 0").select("*", F.explode(F.sequence(F.lit(0), F.col("_kept") - 1)).alias("_k"))
+    sizes = each.groupBy(*family, "_k").agg(F.sum("_c").alias("_n"))
+    ranges = each.filter("_range IS NOT NULL").groupBy(*family, "_k", "_range").agg(
+        F.sum("_c").alias("_c"), F.min("_least").alias("_least"), F.max("_most").alias("_most"))
+    upto = F.sum("_c").over(Window.partitionBy(*family, "_k").orderBy("_range"))
+    ranges = ranges.withColumn("_upto", upto).join(sizes, [*family, "_k"])
+    whole = F.col("_n") * F.col("_most") / F.col("_upto") < alpha
+    sure = ranges.filter(whole).select(*family, "_k", F.col("_upto").alias("_rej"))
+    open_ranges = ranges.filter(~whole & (F.col("_n") * F.col("_least") / F.col("_upto") < alpha)).select(
+        *family, "_k", "_range", "_n", (F.col("_upto") - F.col("_c")).alias("_before"))
+    values = rows.filter(F.col("_p") < alpha).join(open_ranges, [*family, "_range"]).filter("_k < _kept").groupBy(
+        *family, "_k", "_range", "_n", "_before", "_p").agg(F.count(F.lit(1)).alias("_c"))
+    rank = F.col("_before") + F.sum("_c").over(Window.partitionBy(*family, "_k", "_range").orderBy("_p"))
+    inside = values.withColumn("_rej", rank).filter(F.col("_n") * F.col("_p") / F.col("_rej") < alpha).select(*family, "_k", "_rej")
+    found = sure.unionByName(inside).groupBy(*family, "_k").agg(F.max("_rej").alias("_rej"))
+    return sizes.join(found, [*family, "_k"], "left").select(*family, "_k", F.coalesce("_rej", F.lit(0)).alias("_rej"))
+
+
 def _cutoffs(df: DataFrame, thetas: DataFrame, family: list[str], filter_col: str) -> DataFrame:
     """Quantile of ``filter_col`` per family at each theta, by ranks (type 7)."""
     ranked = rank_rows(df.select(*family, filter_col), family, [filter_col], out="_r", total="_n").withColumn(

@@ -62,17 +62,21 @@ def pack(long: DataFrame, index: DataFrame, value: str, fill, out: str = "values
     )
 
 
-def unpack(packed: DataFrame, meta: DataFrame, columns: list[str]) -> DataFrame:
-    """Long rows ``cohort_id, sample_id, feature_id, condition, <columns>`` from packed arrays."""
+def unpack(packed: DataFrame, meta: DataFrame, columns: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Long rows ``cohort_id, sample_id, feature_id, condition, <columns>`` from packed arrays.
+
+    ``keep`` names columns of ``packed`` that every row of the feature repeats.
+    """
     zipped = F.arrays_zip(F.col("sample_ids"), F.col("conditions"), *[F.col(c) for c in columns])
     return (
         packed.join(meta.select("cohort_id", "sample_ids", "conditions"), "cohort_id")
-        .select("cohort_id", "feature_id", F.explode(zipped).alias("z"))
+        .select("cohort_id", "feature_id", *keep, F.explode(zipped).alias("z"))
         .select(
             "cohort_id",
             F.col("z.sample_ids").alias("sample_id"),
             "feature_id",
             F.col("z.conditions").alias("condition"),
             *[F.col(f"z.{c}").alias(c) for c in columns],
+            *keep,
         )
     )

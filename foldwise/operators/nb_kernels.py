@@ -8,7 +8,7 @@ results never depend on how rows were batched. Conventions follow the published
 * ``Var(K) = mu + alpha mu^2``, ``mu_ij = s_j exp(x_j beta_i)``;
 * gene-wise dispersion maximises the Cox-Reid adjusted profile likelihood in log(alpha);
 * coefficients are fitted by iteratively reweighted least squares with a small ridge and
-  reported on the log2 scale.
+  reported on the log2 scale; features it leaves unsettled go on with damped Newton steps.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ MIN_MU = 0.5
 LN2 = math.log(2.0)
 RIDGE_LOG2 = 1e-6
 LARGE_BETA = 30.0
+FIT_STATUS = ("reweighting", "newton", "not_converged")
 
 
 def design_from_levels(level_idx: np.ndarray, n_levels: int) -> np.ndarray:
@@ -127,8 +128,8 @@ def rough_dispersion(y, s, level_idx, n_levels, p):
 def gene_dispersion(y, s, level_idx, n_levels):
     """Gene-wise dispersion estimates; features that are all zero give NaN.
 
-    When there are no residual degrees of freedom (m == p) the estimate uses the
-    intercept-only design, and ``design_used`` says so.
+    When there are no residual degrees of freedom (m == p) the estimate uses the intercept-only
+    design. The last value returned is the number of terms of the design used.
     """
     n, m = y.shape
     max_disp = max(10.0, float(m))
@@ -192,11 +193,54 @@ def map_dispersion(y, s, level_idx, n_levels, gene_est, trend, prior_var, var_lo
     return mapd, final, outlier
 
 
+def penalised_ll(beta, y, s, x, alpha, lam):
+    """Log-likelihood of log(mu/s) = x beta less the ridge, without terms free of beta."""
+    eta = beta @ x.T
+    log_mu = np.log(s) + eta
+    spread = np.logaddexp(0.0, np.log(alpha)[:, None] + log_mu)  # log(1 + alpha mu), safe for any mu
+    return (y * log_mu - (y + 1.0 / alpha[:, None]) * spread).sum(axis=1) - 0.5 * (lam * beta**2).sum(axis=1)
+
+
+def newton_fit(y, s, x, alpha, lam, steps=200, tol=1e-10):
+    """Maximum of :func:`penalised_ll` by Newton steps, halved until they gain.
+
+    The function is concave, so this settles wherever reweighting swings or runs away. Returns
+    ``beta (n,p)`` and whether the possible gain fell below ``tol`` of the likelihood.
+    """
+    n, p = y.shape[0], x.shape[1]
+    beta = np.zeros((n, p))
+    beta[:, 0] = np.log((y / s).mean(axis=1) + 0.1)
+    value = penalised_ll(beta, y, s, x, alpha, lam)
+    settled = np.zeros(n, dtype=bool)
+    for _ in range(steps):
+        idx = np.where(~settled)[0]
+        if idx.size == 0:
+            break
+        yy, a, b = y[idx], alpha[idx, None], beta[idx]
+        mu = s * np.exp(np.clip(b @ x.T, -500, 500))
+        gradient = ((yy - mu) / (1.0 + a * mu)) @ x - lam * b
+        w = mu * (1.0 + a * yy) / (1.0 + a * mu) ** 2
+        step = np.linalg.solve(np.einsum("jk,nj,jl->nkl", x, w, x) + np.diag(lam), gradient[..., None])[..., 0]
+        gain = (gradient * step).sum(axis=1)
+        size = np.ones(idx.size)
+        for _half in range(40):
+            new = penalised_ll(b + size[:, None] * step, yy, s, x, alpha[idx], lam)
+            short = ~(new >= value[idx] + 1e-4 * size * gain)
+            if not short.any():
+                break
+            size[short] /= 2.0
+        better = new > value[idx]
+        beta[idx[better]] += size[better, None] * step[better]
+        value[idx[better]] = new[better]
+        settled[idx] = gain <= tol * (np.abs(value[idx]) + 0.1)
+    return beta, settled
+
+
 def fit_glm(y, s, x, alpha, lam=None, maxit=100, tol=1e-8):
-    """IRLS fit of log(mu/s) = x beta with fixed dispersions; natural-log coefficients.
+    """Fit of log(mu/s) = x beta with fixed dispersions; natural-log coefficients.
 
     Returns ``beta (n,p)``, ``cov (n,p,p)`` (sandwich with the ridge), ``hat (n,m)``,
-    ``mu (n,m)``, ``converged (n,)`` and ``iterations (n,)``.
+    ``mu (n,m)``, ``status (n,)`` (an index into ``FIT_STATUS``) and ``iterations (n,)``.
     """
     n, m = y.shape
     p = x.shape[1]
@@ -209,7 +253,7 @@ def fit_glm(y, s, x, alpha, lam=None, maxit=100, tol=1e-8):
     mu = np.maximum(s * np.exp(beta @ x.T), MIN_MU)
     dev_old = np.zeros(n)
     active = np.ones(n, dtype=bool)
-    converged = np.zeros(n, dtype=bool)
+    status = np.full(n, 2)
     iters = np.zeros(n, dtype=int)
     a = alpha[:, None]
     for t in range(maxit):
@@ -234,16 +278,21 @@ def fit_glm(y, s, x, alpha, lam=None, maxit=100, tol=1e-8):
         conv = np.abs(dev - dev_old[idx]) / (np.abs(dev) + 0.1)
         done = (t > 0) & (conv < tol)
         stop = done | blown | ~np.isfinite(conv)
-        converged[idx[done & ~blown]] = True
+        status[idx[done & ~blown]] = 0
         dev_old[idx] = dev
         active[idx[stop]] = False
+    rest = np.where(status == 2)[0]
+    if rest.size:
+        beta[rest], settled = newton_fit(y[rest], s, x, alpha[rest], lam)
+        status[rest[settled]] = 1
+        mu[rest] = np.maximum(s * np.exp(np.clip(beta[rest] @ x.T, -700, 700)), MIN_MU)
     w = mu / (1.0 + a * mu)
     xtwx0 = np.einsum("jk,nj,jl->nkl", x, w, x)
     inv = np.linalg.inv(xtwx0 + ridge)
     cov = inv @ xtwx0 @ inv
     # Leverages: diag of W^1/2 X (X'WX + ridge)^-1 X' W^1/2
     hat = np.einsum("nj,jk,nkl,jl->nj", w, x, inv, x)
-    return beta, cov, hat, mu, converged, iters
+    return beta, cov, hat, mu, status, iters
 
 
 def cell_replicates(level_idx: np.ndarray) -> np.ndarray:
@@ -303,7 +352,7 @@ def fit_cohort(y, s, level_idx, n_levels, final_disp, gene_est, trend, prior_var
     x = design_from_levels(level_idx, n_levels)
     res = {
         "beta": np.full((n, p), np.nan), "cov": np.full((n, p, p), np.nan),
-        "converged": np.zeros(n, dtype=bool), "iterations": np.zeros(n, dtype=int),
+        "status": np.full(n, 2), "iterations": np.zeros(n, dtype=int),
         "max_cooks": np.full(n, np.nan), "cooks_outlier": np.zeros(n, dtype=bool),
         "replaced": np.zeros(n, dtype=bool), "final_disp": final_disp.copy(),
         "cooks": np.full((n, m), np.nan), "action": np.zeros((n, m), dtype=int),
@@ -340,7 +389,7 @@ def fit_cohort(y, s, level_idx, n_levels, final_disp, gene_est, trend, prior_var
     action = np.where(to_replace, 3, np.where(np.nan_to_num(cooks, nan=-1.0) > cutoff, np.where(use, 2, reps > 1), 0))
     res["beta"][ok] = beta / LN2
     res["cov"][ok] = cov / LN2**2
-    res["converged"][ok] = conv
+    res["status"][ok] = conv
     res["iterations"][ok] = iters
     res["max_cooks"][ok] = max_cooks
     res["cooks_outlier"][ok] = (action == 2).any(axis=1)
@@ -354,13 +403,14 @@ def rlog_fit(y, s, disp_fit, beta_prior_var):
     """Regularised log: ridge fit with one coefficient per sample and an unpenalised intercept.
 
     The normal equations are a diagonal plus one intercept row and column, solved in O(m) per
-    feature by eliminating the intercept. Returns log2 values ``(n, m)``; all-zero features 0.
+    feature by eliminating the intercept. Returns log2 values ``(n, m)``, 0 for all-zero features, and
+    each feature's status, an index into ``FIT_STATUS``.
     """
     n, m = y.shape
-    out = np.zeros((n, m))
+    out, found = np.zeros((n, m)), np.zeros(n, dtype=int)
     nz = y.sum(axis=1) > 0
     if not nz.any():
-        return out
+        return out, found
     yy = y[nz].astype(float)
     lam0 = RIDGE_LOG2 / LN2**2
     lam = (1.0 / beta_prior_var) / LN2**2
@@ -370,6 +420,7 @@ def rlog_fit(y, s, disp_fit, beta_prior_var):
     a = disp_fit
     dev_old = np.zeros(yy.shape[0])
     active = np.ones(yy.shape[0], dtype=bool)
+    status = np.full(yy.shape[0], 2)
     for t in range(100):
         idx = np.where(active)[0]
         if idx.size == 0:
@@ -391,11 +442,18 @@ def rlog_fit(y, s, disp_fit, beta_prior_var):
               + r * np.log(r / (r + mu)) + yy[idx] * np.log(mu / (r + mu))).sum(axis=1)
         dev = -2.0 * ll
         conv = np.abs(dev - dev_old[idx]) / (np.abs(dev) + 0.1)
-        stop = ((t > 0) & (conv < 1e-8)) | ~np.isfinite(conv)
+        done = (t > 0) & (conv < 1e-8)
+        status[idx[done]] = 0
         dev_old[idx] = dev
-        active[idx[stop]] = False
-    out[nz] = (b0[:, None] + b) / LN2
-    return out
+        active[idx[done | ~np.isfinite(conv)]] = False
+    rest = np.where(status == 2)[0]
+    if rest.size:
+        x = np.column_stack([np.ones(m), np.eye(m)])
+        beta, settled = newton_fit(yy[rest], s, x, np.full(rest.size, a), np.append(lam0, np.full(m, lam)))
+        b0[rest], b[rest] = beta[:, 0], beta[:, 1:]
+        status[rest[settled]] = 1
+    out[nz], found[nz] = (b0[:, None] + b) / LN2, status
+    return out, found
 
 
 def ridge_refit(y, s, level_idx, n_levels, disp, prior_var_log2):

@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+from .quantiles import exact_median
+
 
 def median_of_ratios(long: DataFrame, value: str, sizes: DataFrame, out: str = "size_factor") -> DataFrame:
     """Median-of-ratios factors ``cohort_id, sample_id, <out>``.
@@ -14,7 +17,7 @@ def median_of_ratios(long: DataFrame, value: str, sizes: DataFrame, out: str = "
     ``long`` has ``cohort_id, sample_id, feature_id, <value>`` (absent rows count as 0) and
     ``sizes`` has ``cohort_id, n`` (samples per cohort). Reference features are positive in
     every sample of the cohort; ``s_j = exp(median_i(ln x_ij - mean_j ln x_ij))``. The mean is
-    a window over one feature's samples; the median is an exact per-sample aggregate.
+    a window over one feature's samples; the median is exact, but no task holds all features of a sample.
     """
     w = Window.partitionBy("cohort_id", "feature_id")
     pos = long.filter(F.col(value) > 0).select("cohort_id", "sample_id", "feature_id", F.log(F.col(value)).alias("lx"))
@@ -24,7 +27,8 @@ def median_of_ratios(long: DataFrame, value: str, sizes: DataFrame, out: str = "
         .join(sizes, "cohort_id")
         .filter(F.col("n_pos") == F.col("n"))
     )
-    return ref.groupBy("cohort_id", "sample_id").agg(F.exp(F.median(F.col("lx") - F.col("mean_lx"))).alias(out))
+    ratios = materialize(ref.select("cohort_id", "sample_id", (F.col("lx") - F.col("mean_lx")).alias("ratio")), "log_ratios")
+    return exact_median(ratios, ["cohort_id", "sample_id"], "ratio").select("cohort_id", "sample_id", F.exp("median").alias(out))
 
 
 def unit_factors(long: DataFrame, value: str, sizes: DataFrame, out: str = "size_factor") -> DataFrame:

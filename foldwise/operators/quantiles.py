@@ -13,6 +13,25 @@ from ..session import materialize
 from .ranking import rank_rows
 
 
+def exact_median(df: DataFrame, keys: list[str], x: str, out: str = "median") -> DataFrame:
+    """Median of every group, the mean of the two middle values for an even number; NULLs are left out.
+
+    A sketch with a known error brackets the middle first. Then the values below are only counted, and
+    the few between, equal ones together, are put in order.
+    """
+    accuracy = 10_000
+    rows = df.filter(F.col(x).isNotNull()).select(*keys, F.col(x).alias("_x"))
+    bracket = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(
+        "_x", [0.5 - 2 / accuracy, 0.5 + 2 / accuracy], accuracy).alias("_b"))
+    low, high = F.get("_b", F.lit(0)), F.get("_b", F.lit(1))
+    near = rows.join(bracket, keys).filter(F.col("_x") <= high).groupBy(
+        *keys, "_n", F.when(F.col("_x") >= low, F.col("_x")).alias("_x")).agg(F.count(F.lit(1)).alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy(*keys).orderBy(F.col("_x").asc_nulls_first()))
+    near = near.withColumn("_upto", upto)
+    middle = [F.min(F.when(F.col("_upto") >= F.floor((F.col("_n") + k) / 2), F.col("_x"))) for k in (1, 2)]
+    return near.groupBy(*keys).agg(((middle[0] + middle[1]) / 2).alias(out))
+
+
 def weighted_quantile(df: DataFrame, keys: list[str], x: str, w: str | None, prob: float,
                       buckets: int = 256, out: str = "quantile") -> DataFrame:
     """Weighted quantile with weights normalised to sum to the group size.

@@ -280,8 +280,8 @@ class AbundanceAnalysis:
 
     @cached_property
     def explained_variance(self) -> DataFrame:
-        g = materialize(QC.gram(self.tpm_packed, "values", scale=True), "tpm_gram_scaled")
-        return QC.explained_variance(QC.principal_components(g), g)
+        g = QC.gram(self.tpm_packed, "values", scale=True)
+        return QC.explained_variance(g)
 
     @cached_property
     def mean_variance(self) -> DataFrame:

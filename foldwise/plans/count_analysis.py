@@ -125,15 +125,31 @@ class CountAnalysis:
         return materialize(feature_moments(self.normalized), "moments")
 
     # model ------------------------------------------------------------------------------------
+    @cached_property
+    def unlabelled(self) -> DataFrame:
+        """Samples without a condition. They help to estimate size factors but have no place in the model."""
+        return self.cohorts.filter("condition IS NULL").select("cohort_id", "sample_id", F.lit("no_condition").alias("reason"))
+
+    @cached_property
+    def model_index(self) -> DataFrame:
+        """Position of each sample in the model, and its ``place`` among all samples of the cohort."""
+        places = self.index.select("cohort_id", "sample_id", F.col("idx").alias("place"))
+        labelled = cohort_index(self.cohorts.filter("condition IS NOT NULL"))
+        return materialize(labelled.join(places, ["cohort_id", "sample_id"]), "model_index")
+
+    @cached_property
+    def model_samples(self) -> DataFrame:
+        return materialize(cohort_meta(self.model_index), "model_samples")
+
     @cached_property
     def model_meta(self) -> DataFrame:
         testable = self.gating.filter("testable").select("cohort_id")
-        return materialize(CM.model_meta(self.index, self.size_factors, self.levels).join(
+        return materialize(CM.model_meta(self.model_index, self.size_factors, self.levels).join(
             testable, "cohort_id", "left_semi"), "model_meta")
 
     @cached_property
     def model_rows(self) -> DataFrame:
-        return CM.spread(self.packed.join(self.model_meta.select("cohort_id"), "cohort_id", "left_semi"))
+        return CM.spread(CM.model_rows(self.packed, self.model_meta))
 
     @cached_property
     def gene_dispersions(self) -> DataFrame:
@@ -145,7 +161,8 @@ class CountAnalysis:
 
     @cached_property
     def prior(self) -> DataFrame:
-        return materialize(CM.dispersion_prior(self.gene_dispersions, self.trend, self.sizes), "disp_prior")
+        return materialize(CM.dispersion_prior(
+            self.gene_dispersions, self.trend, self.model_index.select("cohort_id", "n").distinct()), "disp_prior")
 
     @cached_property
     def mle_fits(self) -> DataFrame:
@@ -206,7 +223,7 @@ class CountAnalysis:
 
     @cached_property
     def outliers(self) -> DataFrame:
-        return CM.outlying_counts(self.mle_fits, self.meta)
+        return CM.outlying_counts(self.mle_fits, self.model_samples)
 
     # regularised log and QC ------------------------------------------------------------------
     @cached_property
@@ -216,7 +233,8 @@ class CountAnalysis:
 
     @cached_property
     def rlog_prior(self) -> DataFrame:
-        norm = self.normalized.join(self.model_meta.select("cohort_id"), "cohort_id", "left_semi")
+        norm = self.normalized.join(self.model_index.select("cohort_id", "sample_id"), ["cohort_id", "sample_id"], "left_semi").join(
+            self.model_meta.select("cohort_id"), "cohort_id", "left_semi")
         return materialize(CM.rlog_prior_var(norm, self.moments, self.blind_trend), "rlog_prior")
 
     @cached_property
@@ -226,7 +244,7 @@ class CountAnalysis:
 
     @cached_property
     def rlog(self) -> DataFrame:
-        return unpack(self.rlog_packed, self.meta, ["rlog"])
+        return unpack(self.rlog_packed, self.model_samples, ["rlog"], keep=("fit_status",))
 
     @cached_property
     def expressed(self) -> DataFrame:
@@ -236,7 +254,7 @@ class CountAnalysis:
 
     @cached_property
     def expressed_long(self) -> DataFrame:
-        return unpack(self.expressed.drop("rlog_sum"), self.meta, ["rlog"])
+        return unpack(self.expressed.drop("rlog_sum"), self.model_samples, ["rlog"])
 
     @cached_property
     def rlog_totals(self) -> DataFrame:
@@ -250,7 +268,7 @@ class CountAnalysis:
         w = Window.partitionBy("cohort_id").orderBy(F.col("mean_rlog").desc(), F.col("feature_id"))
         top = self.expressed.withColumn("mean_rlog", mean).withColumn("rank", F.row_number().over(w)).filter(
             F.col("rank") <= 30)
-        return unpack(top.select("cohort_id", "feature_id", "rlog", "rank", "mean_rlog"), self.meta, ["rlog"]).join(
+        return unpack(top.select("cohort_id", "feature_id", "rlog", "rank", "mean_rlog"), self.model_samples, ["rlog"]).join(
             top.select("cohort_id", "feature_id", "rank", "mean_rlog"), ["cohort_id", "feature_id"])
 
     @cached_property
@@ -264,7 +282,7 @@ class CountAnalysis:
 
     @cached_property
     def distances(self) -> DataFrame:
-        return QC.distances(self.distance_gram, self.meta)
+        return QC.distances(self.distance_gram, self.model_samples)
 
     @cached_property
     def clustering(self) -> DataFrame:
@@ -280,12 +298,11 @@ class CountAnalysis:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return QC.sample_scores(self.pcs, self.meta)
+        return QC.sample_scores(self.pcs, self.model_samples)
 
     @cached_property
     def correlations(self) -> DataFrame:
-        long = unpack(self.qc_rows.drop("rlog_sum"), self.meta, ["rlog"])
-        return QC.feature_correlations(long, "rlog", self.scores)
+        return QC.feature_correlations(self.qc_rows, "rlog", self.pcs)
 
     @cached_property
     def loadings(self) -> DataFrame:
@@ -307,8 +324,10 @@ class CountAnalysis:
 
     @cached_property
     def hit_overview(self) -> DataFrame:
+        """Hits of every condition pair, also of pairs without a complete result."""
         t = R.tier()
-        return self.complete.groupBy(*R.PAIR).agg(
+        hits = self.complete.groupBy(*R.PAIR).agg(
             F.count(F.when(t == "significant", True)).alias("n_significant"),
             F.count(F.when(t == "sub_significant", True)).alias("n_sub_significant"),
             F.count(F.lit(1)).alias("n_tested"))
+        return self.pairs.select(*R.PAIR).join(hits, R.PAIR, "left").fillna(0, ["n_significant", "n_sub_significant", "n_tested"])

@@ -257,13 +257,13 @@ def nb_fit(spark, data_dir):
     f = a.mle_fits.join(names, "cohort_id").select(
         "cohort_id", "feature_id", F.posexplode(
             F.coalesce("beta", F.array_repeat(F.lit(None).cast("double"), F.size("l")))).alias("pos", "log2_coef"),
-        "cov", "l", "converged")
+        "cov", "l", "fit_status")
     term = F.when(F.col("pos") == 0, F.lit("(Intercept)")).otherwise(
         F.concat(F.lit("condition"), F.element_at("l", F.col("pos") + 1)["level"]))
     p = F.size("l")
     var = F.element_at("cov", F.col("pos") * p + F.col("pos") + 1)
     return f.select("cohort_id", "feature_id", term.alias("term"), "log2_coef", var.alias("variance"),
-                    F.sqrt(var).alias("std_error"), F.slice("cov", F.col("pos") * p + 1, p).alias("covariance"), "converged")
+                    F.sqrt(var).alias("std_error"), F.slice("cov", F.col("pos") * p + 1, p).alias("covariance"), "fit_status")
 
 
 def effect_shrinkage(spark, data_dir):
@@ -276,7 +276,10 @@ def count_outliers(spark, data_dir):
 
 
 def pairwise_contrasts(spark, data_dir):
-    return _counts(spark, data_dir).results.drop("filter_threshold")
+    """Tests of every condition pair, with the way each fit ended; samples without a condition are set aside."""
+    a = _counts(spark, data_dir)
+    set_aside(a.unlabelled, "samples_without_condition")
+    return a.results.drop("filter_threshold")
 
 
 def default_contrast(spark, data_dir):
@@ -290,10 +293,10 @@ def independent_filtering(spark, data_dir):
 
 
 def regularized_log(spark, data_dir):
-    """Regularised log values, with their total over each library's features."""
-    rlog = _counts(spark, data_dir).rlog.select("cohort_id", "sample_id", "feature_id", "rlog")
-    totals = rlog.groupBy("cohort_id", "sample_id").agg(F.sum("rlog").alias("rlog_total"))
-    return rlog.join(totals, ["cohort_id", "sample_id"])
+    """Regularised log values, how each feature's fit ended, and the library's total over expressed features."""
+    a = _counts(spark, data_dir)
+    rlog = a.rlog.select("cohort_id", "sample_id", "feature_id", "rlog", "fit_status")
+    return rlog.join(a.rlog_totals, ["cohort_id", "sample_id"], "left")
 
 
 def expressed_features(spark, data_dir):
@@ -338,7 +341,9 @@ def count_contrast_analysis(spark, data_dir):
 
 
 def contrast_report_write(spark, data_dir):
-    return W.write_contrast_report(_counts(spark, data_dir).report, output_dir(spark, "contrast_reports"))
+    """Every pair's three-part report as text, also of pairs without a complete result."""
+    a = _counts(spark, data_dir)
+    return W.write_contrast_report(a.report, a.pairs, output_dir(spark, "contrast_reports"))
 
 
 def ma_table(spark, data_dir):

@@ -38,9 +38,11 @@ def _read_tsv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.options(**TSV).schema(schema).csv(path)
 
 
-def write_contrast_report(report: DataFrame, out_dir: str) -> DataFrame:
+def write_contrast_report(report: DataFrame, pairs: DataFrame, out_dir: str) -> DataFrame:
     """One three-section report per cohort and pair; a tier without rows keeps its title.
 
+    ``pairs`` lists all pairs, so one without a complete result has a report too, of titles alone.
+
     Rows go to ``rows/cohort_id=/pair=/section=``; ``titles/cohort_id=/pair=`` lists the pair's
     sections with title and row count, so an empty tier is titled without a table.
     """
@@ -49,7 +51,7 @@ def write_contrast_report(report: DataFrame, out_dir: str) -> DataFrame:
     body = keyed.select("cohort_id", "pair", "section", "rank", "feature_id", "base_mean", "log2_fc", "lfc_se",
                         "stat", "p_value", "p_adj")
     _write_tsv(body, os.path.join(out_dir, "rows"), ["cohort_id", "pair", "section"], ["rank"], one_file=True)
-    pairs = keyed.select("cohort_id", "pair").distinct()
+    pairs = pairs.select("cohort_id", F.concat_ws("_vs_", "numerator", "denominator").alias("pair"))
     sections = spark.createDataFrame(list(SECTION_TITLES.items()), "section string, title string")
     counts = keyed.groupBy("cohort_id", "pair", "section").agg(F.count(F.lit(1)).alias("n_rows"))
     titles = pairs.withColumn("_k", F.lit(1)).join(sections.withColumn("_k", F.lit(1)), "_k").drop("_k").join(

@@ -60,8 +60,11 @@ def test_report_rows_are_ranked_and_empty_tiers_are_titled(spark, tmp_path):
     rows = spark.range(300).selectExpr(
         "'c' AS cohort_id", "'x' AS numerator", "'y' AS denominator", "'all' AS section", "cast(300 - id AS int) AS rank",
         "concat('g', id) AS feature_id", *[f"0.5D AS {c}" for c in ("base_mean", "log2_fc", "lfc_se", "stat", "p_value", "p_adj")])
-    W.write_contrast_report(rows.repartition(8), str(tmp_path))
+    pairs = spark.createDataFrame([("c", "x", "y"), ("c", "x", "z")], "cohort_id string, numerator string, denominator string")
+    W.write_contrast_report(rows.repartition(8), pairs, str(tmp_path))
     part, = (tmp_path / "rows/cohort_id=c/pair=x_vs_y/section=all").glob("part-*")
     assert [int(line.split("\t")[0]) for line in part.read_text().splitlines()[1:]] == list(range(1, 301))
     titles, = (tmp_path / "titles/cohort_id=c/pair=x_vs_y").glob("part-*")
     assert len(titles.read_text().splitlines()) == 4
+    titles, = (tmp_path / "titles/cohort_id=c/pair=x_vs_z").glob("part-*")  # a pair without any complete result
+    assert [line.split("\t")[-1] for line in titles.read_text().splitlines()[1:]] == ["0", "0", "0"]

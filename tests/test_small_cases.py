@@ -66,10 +66,10 @@ def test_off_scale_clamp(spark):
 def test_nb_fit_and_contrast_fixture():
     y = np.array([[10, 20, 50, 70]])
     x = K.design_from_levels(np.array([1, 1, 2, 2]), 2)
-    beta, cov, _, _, conv, _ = K.fit_glm(y, np.ones(4), x, np.array([0.1]))
+    beta, cov, _, _, status, _ = K.fit_glm(y, np.ones(4), x, np.array([0.1]))
     lfc = -(beta[0, 1] / K.LN2)
     se = math.sqrt(cov[0, 1, 1]) / K.LN2
-    assert abs(lfc + 2.0) < 1e-6 and abs(se - 0.543011) < 1e-5 and conv[0]
+    assert abs(lfc + 2.0) < 1e-6 and abs(se - 0.543011) < 1e-5 and K.FIT_STATUS[status[0]] == "reweighting"
     assert abs(math.erfc(abs(lfc / se) / math.sqrt(2)) - 0.000230353) < 1e-8
 
 
