@@ -8,6 +8,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .normalization import median_of_ratios
 
 LOG_OFFSET = 0.5
@@ -104,10 +105,17 @@ def gene_passes(passes: DataFrame, annotation: DataFrame) -> DataFrame:
 
 
 def gene_bootstraps(boot_norm: DataFrame, cobs: DataFrame, annotation: DataFrame) -> DataFrame:
-    """Bootstrap replicates rolled up to genes the same way (eff_length from the sample's rows)."""
-    eff = cobs.select("cohort_id", "sample_id", "feature_id", "eff_length")
-    j = boot_norm.join(eff, ["cohort_id", "sample_id", "feature_id"]).join(
-        annotation.select("feature_id", "gene_id"), "feature_id")
-    return j.groupBy("cohort_id", "sample_id", "bootstrap_id", "gene_id").agg(
-        (F.median("eff_length") * F.sum(F.col("value") / F.col("eff_length"))).alias("value")
-    ).withColumnRenamed("gene_id", "feature_id")
+    """Bootstrap replicates rolled up to genes the same way (eff_length from the sample's rows).
+
+    A gene's median length in a sample is the same for all replicates. It is worked out once, as a weight
+    of every transcript, so the replicates only need a sum, which combines before the shuffle.
+    """
+    gene = ["cohort_id", "sample_id", "gene_id"]
+    lengths = cobs.select("cohort_id", "sample_id", "feature_id", "eff_length").join(
+        annotation.select("feature_id", "gene_id").filter("gene_id IS NOT NULL"), "feature_id")
+    middle = lengths.groupBy(*gene).agg(F.median("eff_length").alias("middle"))
+    weights = materialize(lengths.join(middle, gene).select(
+        *gene, "feature_id", (F.col("middle") / F.col("eff_length")).alias("weight")), "transcript_weights")
+    return boot_norm.join(weights, ["cohort_id", "sample_id", "feature_id"]).groupBy(
+        "cohort_id", "sample_id", "bootstrap_id", "gene_id").agg(
+        F.sum(F.col("value") * F.col("weight")).alias("value")).withColumnRenamed("gene_id", "feature_id")

@@ -71,7 +71,7 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("p", T.IntegerType()), T.StructField("x", T.ArrayType(T.ArrayType(T.DoubleType()))),
     T.StructField("h", T.ArrayType(T.ArrayType(T.DoubleType()))),
     T.StructField("xtx_inv", T.ArrayType(T.ArrayType(T.DoubleType()))),
-    T.StructField("full_rank", T.BooleanType()),
+    T.StructField("full_rank", T.BooleanType()), T.StructField("independent", T.BooleanType()),
 ])
 
 
@@ -85,14 +85,18 @@ def _model_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     out = []
     for model, x, names in (("full", full, terms), ("reduced", full[:, :1], terms[:1])):
         m, p = x.shape
-        ok = m > p and np.linalg.matrix_rank(x) == p
+        independent = bool(np.linalg.matrix_rank(x) == p)
         inv = np.linalg.pinv(x.T @ x) if p else np.zeros((0, 0))
         h = inv @ x.T
-        out.append((cohort, model, names, m, p, x.tolist(), h.tolist(), inv.tolist(), bool(ok)))
+        out.append((cohort, model, names, m, p, x.tolist(), h.tolist(), inv.tolist(), m > p and independent, independent))
     return pd.DataFrame(out, columns=MODEL_SCHEMA.names)
 
 
 def model_matrices(design: DataFrame) -> DataFrame:
     """Per cohort, the full design and the intercept-only design, with ``(X'X)^-1`` and the
-    least-squares weights ``H = (X'X)^-1 X'`` (rows in sample-id order)."""
+    least-squares weights ``H = (X'X)^-1 X'`` (rows in sample-id order).
+
+    ``independent`` tells whether no column depends on the others, ``full_rank`` whether samples are left
+    to estimate the variance as well.
+    """
     return _shipped(design).groupBy("cohort_id").applyInPandas(_model_rows, MODEL_SCHEMA)

@@ -140,6 +140,20 @@ def wald_tests(shrunk: DataFrame) -> DataFrame:
                      F.col("smooth_var").alias("smooth_sigma_sq"), F.col("final_var").alias("final_sigma_sq"))
 
 
+def level_contrast(shrunk: DataFrame, factor: str, numerator: str, denominator: str) -> DataFrame:
+    """The full model's effect of one level of ``factor`` against another, with its error and p-value.
+
+    A level without a term is the baseline, whose coefficient is 0.
+    """
+    full = shrunk.filter(F.col("model") == "full")
+    signs = F.transform("terms", lambda t: F.when(t == factor + numerator, 1.0).when(t == factor + denominator, -1.0).otherwise(0.0))
+    full = full.withColumn("_c", signs)
+    spread = _dot(F.col("_c"), F.transform("xtx_inv", lambda row: _dot(row, F.col("_c"))))
+    tested = full.select("cohort_id", "feature_id", _dot(F.col("_c"), F.col("b")).alias("b"), "smooth_var",
+                         F.sqrt(F.col("total_var") * spread).alias("se_b"))
+    return tested.withColumn("p_value", C.normal_two_sided_p(C.nan_to_null(F.try_divide("b", "se_b"))))
+
+
 def likelihood_ratio_tests(shrunk: DataFrame) -> DataFrame:
     """Full against intercept-only model: ``2 (l_full - l_reduced)``, Gaussian likelihoods with
     each model's own total variance, chi-square with ``p_full - 1`` degrees of freedom."""

@@ -26,6 +26,7 @@ from ..operators.fdr import adjust_fdr
 from ..operators.matrix import cohort_index, cohort_meta
 from ..operators.normalization import median_of_ratios, prevalence_filter
 from ..session import materialize
+from ..sinks.writers import load_analysis, save_analysis
 from ..sources import abundances as SRC
 from ..sources import tables as TB
 
@@ -63,6 +64,26 @@ class AbundanceAnalysis:
         return cls(TB.read_table(spark, data_dir, TB.ABUNDANCE_SHEET), TB.read_table(spark, data_dir, TB.ABUNDANCES),
                    TB.read_table(spark, data_dir, TB.BOOTSTRAPS), ann, **kw)
 
+    # saving -----------------------------------------------------------------------------------
+    def save(self, out_dir: str, results: bool = True) -> None:
+        """Writes the analysis to ``out_dir``: parameters, prepared tables, fits and, with ``results``, the tests."""
+        names = ["samples", "index", "obs", "passes", "factors", "design", "models", "y", "tech_var", "fits", "shrunk"]
+        names += ["annotation"] * (self.annotation_rows is not None) + ["gene_table", "gene_pass"] * self.gene_level
+        if results:
+            names += ["normalized", "replicates", "lrt"] + ["wald"] * bool(self.terms)
+        params = {"formula": "+".join(self.terms) or "1", "numeric": self.numeric, "cohort_by": self.cohort_by, "select": self.select,
+                  "max_bootstrap": self.max_bootstrap, "min_est": self.min_est, "min_prop": self.min_prop,
+                  "gene_level": self.gene_level, "sig_level": self.sig_level}
+        save_analysis({name: getattr(self, name) for name in names}, params, out_dir)
+
+    @classmethod
+    def load(cls, spark: SparkSession, out_dir: str) -> "AbundanceAnalysis":
+        """A saved analysis to go on with. It reads the saved tables, never the inputs of the study."""
+        tables, params = load_analysis(spark, out_dir)
+        analysis = cls(None, None, None, tables.get("annotation"), **params)
+        analysis.__dict__.update(tables)
+        return analysis
+
     # inputs -----------------------------------------------------------------------------------
     @cached_property
     def samples(self) -> DataFrame:
@@ -92,6 +113,10 @@ class AbundanceAnalysis:
     def bootstraps(self) -> DataFrame:
         return materialize(self.boot_ingest.clean, "clean_bootstraps")
 
+    @cached_property
+    def replicates(self) -> DataFrame:
+        return SRC.sample_replicates(self.samples, self.replicate_rows)
+
     @cached_property
     def annotation_ingest(self):
         return SRC.read_annotation(self.annotation_rows)
@@ -208,7 +233,7 @@ class AbundanceAnalysis:
 
     @cached_property
     def boot_values(self) -> DataFrame:
-        b = AB.cohort_rows(SRC.sample_replicates(self.samples, self.replicate_rows), self.index).join(
+        b = AB.cohort_rows(self.replicates, self.index).join(
             self.factors.select("cohort_id", "sample_id", "count_factor"), ["cohort_id", "sample_id"])
         b = b.withColumn("value", F.col("est_counts") / F.col("count_factor")).select(
             "cohort_id", "sample_id", "bootstrap_id", "feature_id", "value")
@@ -252,6 +277,21 @@ class AbundanceAnalysis:
         w = adjust_fdr(LM.wald_tests(self.shrunk), ["cohort_id", "term"], out="q_value")
         return materialize(self._annotate(w), "wald_results")
 
+    def contrast(self, numerator: str, denominator: str, factor: str = "condition") -> DataFrame:
+        """Test of one level of a factor against another, in every cohort that has both.
+
+        ``cohort_id, feature_id, b, smooth_var, se_b, p_value, q_value``, with a family per cohort.
+        """
+        if factor not in self.terms or any(factor in t.split(":") for t in self.terms if t != factor):
+            raise ValueError(f"{factor!r} is not a factor of its own in the design")
+        members = self.index.select("cohort_id", "sample_id").join(self.samples.select("sample_id", F.col(factor).alias("level")), "sample_id")
+        both = members.filter(F.col("level").isin(numerator, denominator)).groupBy("cohort_id").agg(
+            F.countDistinct("level").alias("n")).filter("n = 2").select("cohort_id")
+        if both.isEmpty():
+            raise ValueError(f"no cohort has samples of both {numerator!r} and {denominator!r}")
+        tests = LM.level_contrast(self.shrunk.join(both, "cohort_id", "left_semi"), factor, numerator, denominator)
+        return adjust_fdr(materialize(tests, "level_contrast"), ["cohort_id"], out="q_value")
+
     @cached_property
     def lrt_tested(self) -> DataFrame:
         return adjust_fdr(LM.likelihood_ratio_tests(self.shrunk), ["cohort_id"], out="q_value")

@@ -10,15 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import clean
 from ..operators import reports as R
+from ..operators.abundance import packed_values, passing
 from ..operators.comparisons import combine_cohorts, compare_with_abundances
 from ..operators.covariates import explained_by_covariates
+from ..operators.design import encode_design, model_matrices
+from ..operators.expression import description_words, nearest_genes, usage_shifts, without_factor_effects
+from ..operators.expression import theme_shifts as themes
 from ..operators.normalization import unit_factors
 from ..operators.ranking import rank_rows
-from ..session import output_dir, set_aside
+from ..session import materialize, output_dir, set_aside
 from ..sinks import writers as W
 from ..sources import tables as TB
-from ..sources.abundances import sample_replicates, select_samples, with_time_points
+from ..sources.abundances import select_samples, with_time_points
 from ..sources.audit import audit_inputs
 from ..sources.counts import read_counts
 from .abundance_analysis import AbundanceAnalysis
@@ -94,21 +99,17 @@ def sample_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save every table of an abundance analysis with its parameters, load it back, and list
-    the loaded tables with their row counts."""
-    a = _abundance(spark, data_dir)
-    tables = {"samples": a.samples, "observations": a.obs, "filter": a.passes, "factors": a.factors,
-              "log_values": a.y, "tech_var": a.tech_var, "fits": a.shrunk, "design": a.design,
-              "normalized": a.normalized, "bootstraps": sample_replicates(a.samples, a.replicate_rows),
-              "wald": a.wald, "lrt": a.lrt, "annotation": a.annotation}
-    params = {"formula": "+".join(a.terms), "min_est": a.min_est, "min_prop": a.min_prop,
-              "max_bootstrap": a.max_bootstrap, "sig_level": a.sig_level, "cohort_by": a.cohort_by,
-              "select": a.select, "gene_level": a.gene_level}
+    """Saves an abundance analysis with its parameters, loads it and returns the Wald tests it holds."""
+    out = output_dir(spark, "saved_analysis")
+    _abundance(spark, data_dir).save(out)
+    return AbundanceAnalysis.load(spark, out).wald
+
+
+def saved_analysis_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hypoxia against knockdown, asked of a saved analysis without reading or fitting its inputs again."""
     out = output_dir(spark, "saved_analysis")
-    W.save_analysis(tables, params, out)
-    loaded, loaded_params = W.load_analysis(spark, out)
-    rows = [(name, df.count(), loaded_params["formula"]) for name, df in loaded.items()]
-    return spark.createDataFrame(rows, "table string, n_rows bigint, formula string")
+    _abundance(spark, data_dir, with_annotation=False).save(out, results=False)
+    return _one(AbundanceAnalysis.load(spark, out).contrast("hypoxia", "knockdown"))
 
 
 # cohorts and design ---------------------------------------------------------------------------
@@ -595,3 +596,46 @@ def count_abundance_concordance(spark, data_dir):
     set_aside(one_sided, "genes_found_on_one_side")
     set_aside(without, "pairs_without_abundances")
     return matched
+
+
+# genes ----------------------------------------------------------------------------------------
+
+def transcript_usage_shifts(spark, data_dir):
+    """Which transcripts take a larger or smaller share of their gene's expression in another condition."""
+    a = _abundance(spark, data_dir)
+    return usage_shifts(a.obs, a.annotation, a.samples)
+
+
+def _gene_values(a: AbundanceAnalysis) -> DataFrame:
+    """``gene_id, y``: log abundances of the genes that pass, over all samples in order of their id."""
+    y = packed_values(a.gene_table.withColumnRenamed("gene_id", "feature_id"), a.index,
+                      passing(a.gene_pass.withColumnRenamed("gene_id", "feature_id")), "est_counts", log=True)
+    return _one(y).filter("feature_id IS NOT NULL").withColumnRenamed("feature_id", "gene_id")
+
+
+def theme_shifts(spark, data_dir):
+    """Words of gene descriptions whose genes shift together between conditions."""
+    a = _abundance(spark, data_dir, formula="1")
+    places = a.index.filter("condition IS NOT NULL").groupBy("condition").agg(
+        F.sort_array(F.collect_list("idx")).alias("places")).filter(F.size("places") >= 2)
+    words = description_words(a.annotation_rows, a.annotation, clean("target_id"))
+    return themes(_gene_values(a), places, words)
+
+
+def batch_adjusted_abundances(spark, data_dir):
+    """Log abundances with the differences between batches removed and those between conditions kept."""
+    a = _abundance(spark, data_dir, with_annotation=False, formula="1")
+    members = a.index.join(a.samples.select("sample_id", "batch"), "sample_id").filter("condition IS NOT NULL AND batch IS NOT NULL")
+    model = materialize(model_matrices(encode_design(members, a.samples, ["condition", "batch"])).filter("model = 'full'"), "batch_design")
+    if not model.filter("NOT independent").isEmpty():
+        raise ValueError("the samples can't tell differences between batches from those between conditions")
+    places = members.groupBy("cohort_id").agg(F.sort_array(F.collect_list(F.struct("sample_id", "idx"))).alias("e"))
+    own = a.y.join(places, "cohort_id").select("cohort_id", "feature_id", F.transform("e.idx", lambda k: F.get("y", k)).alias("y"))
+    adjusted = without_factor_effects(own, model, "batch").join(places, "cohort_id")
+    return adjusted.select("feature_id", F.explode(F.arrays_zip(F.col("e.sample_id").alias("sample"), "y", "adjusted")).alias("z")).select(
+        F.col("z.sample").alias("sample_id"), "feature_id", F.col("z.y").alias("value"), "z.adjusted")
+
+
+def coexpressed_genes(spark, data_dir):
+    """The ten genes whose abundance follows each gene most closely over all samples."""
+    return nearest_genes(_gene_values(_abundance(spark, data_dir, formula="1")))

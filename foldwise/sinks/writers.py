@@ -89,22 +89,19 @@ def write_component_description(desc: DataFrame, out_dir: str) -> DataFrame:
                      desc.drop("cohort_id").schema.add("cohort_id", "string"))
 
 
-def save_analysis(tables: dict[str, DataFrame], params: dict, out_dir: str) -> DataFrame:
-    """Write every table as Parquet plus a one-row parameters table; returns the manifest."""
+def save_analysis(tables: dict[str, DataFrame], params: dict, out_dir: str) -> None:
+    """Write every table as Parquet, plus the list of tables and a one-row parameters table."""
     spark = next(iter(tables.values())).sparkSession
-    rows = []
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(os.path.join(out_dir, name))
-        rows.append((name, os.path.join(out_dir, name)))
     spark.createDataFrame([(json.dumps(params, sort_keys=True),)], "params string").write.mode(
         "errorifexists").parquet(os.path.join(out_dir, "_parameters"))
-    manifest = spark.createDataFrame(rows, "table string, path string")
-    manifest.write.mode("errorifexists").parquet(os.path.join(out_dir, "_manifest"))
-    return spark.read.parquet(os.path.join(out_dir, "_manifest"))
+    spark.createDataFrame([(name,) for name in tables], "table string").write.mode("errorifexists").parquet(
+        os.path.join(out_dir, "_manifest"))
 
 
 def load_analysis(spark: SparkSession, out_dir: str) -> tuple[dict[str, DataFrame], dict]:
-    """Read back a saved analysis: its tables by name and its parameters."""
-    manifest = spark.read.parquet(os.path.join(out_dir, "_manifest")).collect()
+    """Read back a saved analysis, also from a folder that was moved: its tables by name and its parameters."""
+    names = [r["table"] for r in spark.read.parquet(os.path.join(out_dir, "_manifest")).collect()]
     params = json.loads(spark.read.parquet(os.path.join(out_dir, "_parameters")).first()["params"])
-    return {r["table"]: spark.read.parquet(r["path"]) for r in manifest}, params
+    return {name: spark.read.parquet(os.path.join(out_dir, name)) for name in names}, params
