@@ -1,8 +1,10 @@
 """Removal of lines that many documents share, with DataFrame functions only.
 
-The lines' hashes are range-partitioned and sorted with document and position behind them, so each
-partition streams its lines in order. Only hashes, ids and positions are shuffled; what comes back
-to a document is a compressed bitmap of the lines it loses, never text.
+The lines' hashes are range-partitioned and sorted with document and position behind them. Every range
+tells how many documents hold each of its lines and which is the last; only these summaries meet for a
+line that goes on over several ranges, and what they decide goes back to the ranges. So a line that a
+third of all rows hold is spread over as many tasks as it has ranges. Only hashes, ids and positions are
+shuffled; what comes back to a document is a compressed bitmap of the lines it loses, never text.
 """
 
 from __future__ import annotations
@@ -38,15 +40,15 @@ def repeated_line_bitmaps(docs: DataFrame, id: str = "doc_id", text: str = "text
         .filter(F.length("line") >= min_chars)
         .select(F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"), "doc", "position")
     )
-    # The range covers the document as well: a line that a third of all rows hold spans partitions.
-    lines = materialize(
-        lines.repartitionByRange("h1", "h2", "doc").sortWithinPartitions("h1", "h2", "doc", "position"), "lines")
-    holders = (
-        lines.groupBy("h1", "h2", "doc").agg(F.lit(1).alias("one"))
-        .groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("doc").alias("keeper"))
-        .filter(F.col("docs") >= min_docs)
-    )
-    lost = lines.join(holders, ["h1", "h2"]).filter(F.col("doc") < F.col("keeper"))
+    # The range covers the document as well, so one document's copies of a line stay together.
+    ranges = lines.repartitionByRange("h1", "h2", "doc").sortWithinPartitions("h1", "h2", "doc", "position")
+    lines = materialize(ranges.withColumn("part", F.spark_partition_id()), "lines")
+    key = ["h1", "h2", "part"]
+    held = materialize(lines.groupBy(*key, "doc").agg(F.lit(1).alias("one")).groupBy(*key).agg(
+        F.count("*").alias("docs"), F.max("doc").alias("last")), "line-holders")
+    common = held.groupBy("h1", "h2").agg(F.sum("docs").alias("docs"), F.max("last").alias("keeper")).filter(F.col("docs") >= min_docs)
+    decided = held.select(*key).join(common.select("h1", "h2", "keeper"), ["h1", "h2"])
+    lost = lines.join(decided, key).filter(F.col("doc") < F.col("keeper"))
     words = lost.groupBy("doc", F.floor(F.col("position") / WORD_BITS).cast("int").alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, position % {WORD_BITS})")).alias("bits"))
     return words.groupBy(F.col("doc").alias(id)).agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))

@@ -19,6 +19,7 @@ from pyspark.sql import Window as W
 from foldwise.session import materialize
 
 BLOCK_WORDS = 1 << 16
+BLOCK_ROWS = 1 << 14
 GROUPED_BLOCKS = 1 << 10
 
 
@@ -120,11 +121,11 @@ def plan_mix(docs: DataFrame, weights: DataFrame, id: str = "doc_id", text: str
     units = materialize(
         docs.select(unit_of(id, text).alias("unit"), name.alias("source"), word_count(F.col(text)).alias("size"))
         .groupBy("source", "unit").agg(F.sum("size").alias("size")), "mix-units")
-    sizes = units.groupBy("source").agg(F.sum("size").alias("words"))
+    sizes = units.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
     named = weights.select(F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("null")).alias("source"), "weight")
     sources = materialize(
         word_targets(sizes.join(named, "source"), share, passes)
-        .withColumn("blocks", F.ceil((F.col("words") + 1) / BLOCK_WORDS))
+        .withColumn("blocks", F.ceil(F.greatest((F.col("words") + 1) / BLOCK_WORDS, F.col("rows") / BLOCK_ROWS)))
         .withColumn("full", F.when(F.col("words") > 0, F.floor(F.col("target") / F.col("words"))).otherwise(0).cast("int"))
         .withColumn("rest", F.round(F.col("target") - F.col("full") * F.col("words")).cast("long")), "mix-sources")
     placed = units.join(sources.select("source", "blocks"), "source").withColumn("block", F.pmod("unit", "blocks")).drop("blocks")
@@ -172,18 +173,19 @@ def plan_mix(docs: DataFrame, weights: DataFrame, id: str = "doc_id", text: str
 
 def unit_of(id: str = "doc_id", text: str = "text") -> Column:
     """The hash by which rows are drawn: equal ids with equal texts are one unit."""
-    return F.xxhash64(F.col(id), F.lit("/"), F.col(text))
+    return F.xxhash64(F.col(f"`{id}`"), F.lit("/"), F.col(f"`{text}`"))
 
 
 def mix(docs: DataFrame, weights: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
         shards: int = 16, seed: int = 1, **targets) -> DataFrame:
     """The mixture itself: rows of ``docs``, each as often as it is drawn, shuffled within its shard.
 
-    Rows arrive partitioned by output shard, or by parts of one; columns are those of ``docs``.
+    Rows arrive partitioned by output shard, or by parts of one; columns are those of ``docs``, whatever
+    their names. A null text is an empty one, a null source a source of its own. Equal ids with equal
+    texts are drawn together, and an empty table gives an empty mixture.
     """
     plan = plan_mix(docs, weights, id, text, source, shards=shards, seed=seed, **targets)
-    plan = plan.select(F.col("unit").alias("_unit"), F.explode("shards").alias("_shard"))
-    drawn = docs.withColumn("_key", unit_of(id, text)).join(plan, F.col("_key") == F.col("_unit"))
-    order = F.xxhash64(F.lit(seed), "_unit", "_shard")
-    return drawn.withColumn("_order", order).repartitionByRange("_shard", "_order").sortWithinPartitions(
-        "_shard", "_order").select(*[F.col(f"`{c}`") for c in docs.columns])
+    plan = plan.select("unit", F.explode("shards").alias("shard"))
+    rows = docs.select(unit_of(id, text).alias("unit"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    drawn = rows.join(plan, "unit").withColumn("order", F.xxhash64(F.lit(seed), "unit", "shard"))
+    return drawn.repartitionByRange("shard", "order").sortWithinPartitions("shard", "order").select("row.*")

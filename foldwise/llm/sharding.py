@@ -36,7 +36,7 @@ def with_shard(docs: DataFrame, shards: int = 16, text: str = "text", id: str =
     A row weighs the bytes of its text plus one (null: one). Rows with equal texts share a shard
     unless together they outgrow one; then they are divided by a hash of ``id``. A shard exceeds
     the mean by ``slack`` only where single texts or groups are too large to fit anywhere; such an
-    item goes to the least loaded shard. Both tables joined to the documents have at most
+    item goes to the least loaded shard. Columns may have any names; one called ``column`` is replaced. Both tables joined to the documents have at most
     ``2 * CELLS`` rows, so they are broadcast and no text is shuffled.
     """
     weight = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
@@ -79,25 +79,29 @@ def with_shard(docs: DataFrame, shards: int = 16, text: str = "text", id: str =
         .select(F.col("x.item").alias("_item"), F.col("x.shard").alias("_shard"))
     )
     layout = materialize(layout, "ring-layout")
-    kept = [F.col(f"d.`{c}`") for c in docs.columns if c != column]
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != column]).alias("row")
     return (
-        docs.alias("d").join(F.broadcast(large), place == F.col("_place"), "left")
-        .join(F.broadcast(layout), item(place, F.xxhash64(F.col(f"d.`{id}`"))) == F.col("_item"), "left")
-        .select(*kept, F.col("_shard").alias(column))
+        docs.select(whole, place.alias("place"), F.xxhash64(F.col(id)).alias("own"))
+        .join(F.broadcast(large), F.col("place") == F.col("_place"), "left")
+        .join(F.broadcast(layout), item(F.col("place"), F.col("own")) == F.col("_item"), "left")
+        .select("row.*", F.col("_shard").alias(column))
     )
 
 
 def with_slot(rows: DataFrame, id: str = "doc_id", shard: str = "shard", column: str = "slot") -> DataFrame:
     """``rows`` numbered from 0 without gaps within each shard, in no particular order.
 
+    Repeated rows and rows with a null id are numbered like others; columns may have any names.
+
     Rows are counted in buckets of bounded size by a hash of their id, and each bucket starts where
     the ones before it end, so no task numbers a whole shard.
     """
     rows = materialize(rows, "sharded-rows")
     buckets = 1 + rows.count() // ROWS_PER_COUNTER
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*rows.columns), F.lit(buckets)))
-    starts = rows.groupBy(shard, "_bucket").agg(F.count("*").alias("_n")).withColumn(
-        "_start", F.sum("_n").over(W.partitionBy(shard).orderBy("_bucket")) - F.col("_n")).drop("_n")
-    numbered = rows.withColumn("_rank", F.row_number().over(W.partitionBy(shard, "_bucket").orderBy(id)))
-    return numbered.join(starts, [shard, "_bucket"]).withColumn(
-        column, (F.col("_start") + F.col("_rank") - 1).cast("long")).drop("_bucket", "_start", "_rank")
+    own = [F.col(f"`{c}`") for c in rows.columns]
+    rows = rows.select(F.struct(*[c for c, name in zip(own, rows.columns) if name != column]).alias("row"), F.col(shard).alias("shard"),
+                       F.col(id).alias("id"), F.pmod(F.xxhash64(*own), F.lit(buckets)).alias("bucket"))
+    starts = rows.groupBy("shard", "bucket").agg(F.count("*").alias("n")).withColumn(
+        "start", F.sum("n").over(W.partitionBy("shard").orderBy("bucket")) - F.col("n")).drop("n")
+    numbered = rows.withColumn("rank", F.row_number().over(W.partitionBy("shard", "bucket").orderBy("id")))
+    return numbered.join(starts, ["shard", "bucket"]).select("row.*", (F.col("start") + F.col("rank") - 1).cast("long").alias(column))
