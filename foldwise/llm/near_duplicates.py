@@ -159,7 +159,8 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     firsts = materialize(firsts.select("doc", "size", "point", "bands"), "distinct-sets")
     met = firsts.select("doc", F.explode("bands").alias("band"))
     buckets = met.groupBy("band").agg(F.min("doc").alias("leader"), F.count("*").alias("members")).filter("members > 1")
-    met = materialize(met.join(buckets.select("band", "leader"), "band"), "buckets")
+    parts = F.ceil(F.col("members") / MEMBERS_PER_TASK).cast("int").alias("parts")
+    met = materialize(met.join(buckets.select("band", "leader", parts), "band"), "buckets")
     stars = met.filter("doc != leader").select(F.col("leader").alias("a"), F.col("doc").alias("b")).distinct()
     links = _linked(stars, firsts, known, n, percent)
     groups = materialize(connected_components(links), "components")
@@ -167,10 +168,12 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     named = met.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     heads = groups.select(F.col("doc").alias("leader"), F.col("component").alias("main"))
     named = materialize(named.join(heads, "leader", "left").withColumn("main", F.coalesce("main", "leader")), "named-buckets")
-    apart = named.filter("component != main").select("band", F.col("doc").alias("x"), F.col("component").alias("cx"))
+    # A crowded bucket is dealt out in parts, and every text that is compared with it visits all of them.
+    visits = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    apart = named.filter("component != main").select("band", visits, F.col("doc").alias("x"), F.col("component").alias("cx"))
     others = named.join(apart.select("band").distinct(), "band", "left_semi").filter("doc != leader").select(
-        "band", F.col("doc").alias("y"), F.col("component").alias("cy"))
-    rest = apart.join(_side(firsts, "x"), "x").join(others.join(_side(firsts, "y"), "y"), "band").filter(
+        "band", F.pmod(F.xxhash64("doc"), "parts").cast("int").alias("part"), F.col("doc").alias("y"), F.col("component").alias("cy"))
+    rest = apart.join(_side(firsts, "x"), "x").join(others.join(_side(firsts, "y"), "y"), ["band", "part"]).filter(
         (F.col("cx") != F.col("cy")) & _may_link("x", "y", percent)
     ).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     more = _linked(rest, firsts, known, n, percent)
