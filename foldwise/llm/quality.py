@@ -70,15 +70,25 @@ def _dictionary(texts: list[bytes], size: int) -> bytes:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Logistic regression with a light ridge, by Newton steps."""
+    """Logistic regression with a light ridge, by Newton steps that are halved until they gain.
+
+    Whole steps can run away where the labels are nearly separable.
+    """
     x = np.c_[np.ones(len(x)), x]
     w = np.zeros(x.shape[1])
     ridge = np.diag([0.0] + [1e-2] * (x.shape[1] - 1)) + np.eye(x.shape[1]) * 1e-6
-    for _ in range(40):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+
+    def loss(w):
+        z = x @ w
+        return (np.logaddexp(0, z) - y * z).sum() + w @ ridge @ w / 2
+
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -500, 500)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ w)
-        w += np.clip(step, -5, 5)
-        if np.abs(step).max() < 1e-8:
+        while np.abs(step).max() > 1e-8 and not loss(w + step) < loss(w):
+            step /= 2
+        w += step
+        if np.abs(step).max() <= 1e-8:
             break
     return w
 
