@@ -70,7 +70,9 @@ def independent_filter(df: DataFrame, family: list[str], alpha: float = 0.1, n_t
     best = rejections.groupBy(*family).agg(
         F.min_by("_k", F.struct(-F.col("_rej"), F.col("_k"))).alias("_k")
     )
-    threshold = cuts.join(best, [*family, "_k"]).select(*family, F.col("_cutoff").alias("filter_threshold"))
+    # One row per family, read by every branch of the adjustment below.
+    threshold = materialize(cuts.join(best, [*family, "_k"]).select(
+        *family, F.col("_cutoff").alias("filter_threshold")), "filter_thresholds")
     at_best = df.select(*family, "feature_id", filter_col, p).join(threshold, family).filter(
         F.col(filter_col) >= F.col("filter_threshold"))
     chosen = adjust_fdr(at_best, family, p=p, out=out).select(*family, "feature_id", out)

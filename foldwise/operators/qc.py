@@ -220,14 +220,12 @@ def cluster_samples(dist: DataFrame) -> DataFrame:
         F.transform("d", lambda e, j: F.when(j != F.col("x"), e["distance"])).alias("d"),
         F.lit(None).cast(node).alias("left"), F.lit(None).cast(node).alias("right")), "clusters")
     merges, done = [], 0
-    while True:
+    while not clusters.filter(F.exists("d", lambda v: v.isNotNull())).isEmpty():
         done += 1
         near = F.array_min(F.filter(F.transform("d", lambda v, j: F.struct(
             v.alias("height"), F.least(j, F.col("x")).alias("a"), F.greatest(j, F.col("x")).alias("b"))), lambda e: e["height"].isNotNull()))
         mutual = clusters.select("cohort_id", near.alias("n")).groupBy("cohort_id", "n").agg(F.count(F.lit(1)).alias("ends")).filter("ends = 2")
-        pairs = materialize(mutual.groupBy("cohort_id").agg(F.collect_list("n").alias("pairs")), "nearest_clusters")
-        if pairs.isEmpty():
-            break
+        pairs = mutual.groupBy("cohort_id").agg(F.collect_list("n").alias("pairs"))
         into = F.coalesce(F.get(F.filter("pairs", lambda p: p["b"] == F.col("x")), F.lit(0))["a"], F.col("x"))
 
         def farther(v, j):

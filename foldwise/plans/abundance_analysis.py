@@ -25,7 +25,7 @@ from ..operators.design import encode_design, model_matrices, parse_terms
 from ..operators.fdr import adjust_fdr
 from ..operators.matrix import cohort_index, cohort_meta
 from ..operators.normalization import median_of_ratios, prevalence_filter
-from ..session import materialize
+from ..session import build_steps, materialize
 from ..sinks.writers import load_analysis, save_analysis
 from ..sources import abundances as SRC
 from ..sources import tables as TB
@@ -248,6 +248,7 @@ class AbundanceAnalysis:
     # model ------------------------------------------------------------------------------------
     @cached_property
     def fits(self) -> DataFrame:
+        build_steps(self.index.sparkSession, self, ("obs", "models"), ("filtered",), ("factors",), ("y", "tech_var"))
         return materialize(LM.fit_models(self.y, self.models, self.tech_var), "linear_fits")
 
     @cached_property

@@ -23,7 +23,7 @@ from ..operators.matrix import cohort_index, cohort_meta, pack, unpack
 from ..operators.normalization import (
     feature_moments, library_totals, median_of_ratios, missing_factor_cohorts, normalize,
 )
-from ..session import materialize
+from ..session import build_steps, materialize
 from ..sources import tables as TB
 from ..sources.counts import read_counts
 
@@ -314,7 +314,12 @@ class CountAnalysis:
 
     @cached_property
     def full_report(self) -> DataFrame:
-        """The tiered report and the sample QC, stacked; ``section`` names the part."""
+        """The tiered report and the sample QC, stacked; ``section`` names the part.
+
+        Both start from the same counts and are worked out at the same time.
+        """
+        build_steps(self.sheet.sparkSession, self, ("pairs",), ("moments",), ("model_rows",), ("model_samples",),
+                    ("mle_fits", "rlog_packed"), ("report", "clustering", "components"))
         parts = {"sample_distance": self.distances, "sample_clustering": self.clustering, "sample_pca": self.scores,
                  "component_feature": self.components}
         out = self.report

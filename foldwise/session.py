@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _RUN_ID = uuid.uuid4().hex[:12]
@@ -24,6 +27,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")  # a call to the JVM per expression
         .config("spark.driver.memory", "8g")
     )
     spark = builder.getOrCreate()
@@ -72,6 +76,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def build_steps(spark: SparkSession, analysis: object, *steps: tuple[str, ...]) -> None:
+    """Build the named tables of an analysis, those of one step at the same time.
+
+    A chain of small jobs leaves most of a cluster idle; independent chains fill it together. Tables
+    that several chains need belong in an earlier step, or each chain builds its own. The first error of
+    a step is raised once all its jobs have ended.
+    """
+    for names in steps:
+        with ThreadPoolExecutor(len(names)) as pool:
+            started = [pool.submit(inheritable_thread_target(spark)(getattr), analysis, name) for name in names]
+        for one in started:
+            one.result()
+
+
 def set_aside(df: DataFrame, name: str) -> str:
     """Write rows that a query left out, with their reason, and return the folder.
 
@@ -91,6 +109,7 @@ def output_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -101,12 +120,16 @@ def ship_package(spark: SparkSession) -> None:
     is remote storage (``hdfs://``, ``s3a://`` ...), the package is expected on the executors
     already, shipped at submit time with ``--py-files`` or installed in their environment.
     """
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
+    with _SHIPPING:
+        if spark.sparkContext.applicationId not in _SHIPPED:
+            _ship(spark)
+
+
+def _ship(spark: SparkSession) -> None:
     import zipfile
 
+    sc = spark.sparkContext
+    app = sc.applicationId
     root = os.path.dirname(os.path.abspath(__file__))
     target_dir = table_path(spark, "package")
     if target_dir.startswith("file:"):
