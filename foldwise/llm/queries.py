@@ -125,10 +125,8 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every document under a language model of six sevenths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = language_model.fit_language_model(docs.filter(~held_out("doc_id", 7)))
-    return language_model.score_texts(docs, model).select(
-        "doc_id", held_out("doc_id", 7).alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return language_model.score_texts(docs, ~held_out("doc_id", 7)).select(
+        "doc_id", held_out("doc_id", 7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,8 +125,7 @@ def test_language_model_does_not_depend_on_partitions(spark, folder):
     scores = []
     for parts in (2, 5):
         spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-        model = language_model.fit_language_model(texts.repartition(parts))
-        scores.append({r.doc_id: r.score for r in language_model.score_texts(texts, model).collect()})
+        scores.append({r.doc_id: r.score for r in language_model.score_texts(texts.repartition(parts), F.lit(True)).collect()})
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-9) for i in scores[0])
 
