@@ -63,6 +63,16 @@ def test_off_scale_clamp(spark):
     assert [r.feature_id for r in got] == ["f2"] and got[0].p_adj == 1e-8 and got[0].p_adj_exact < 1e-8
 
 
+def test_volcano_heights_of_abundance_tests(spark):
+    rows = [("c", "t", "ERCC-1", 2.0, 1e-3), ("c", "t", "f2", -1.0, 0.0), ("c", "t", "f3", 0.0, 1.0), ("c", "t", "f4", None, None)]
+    df = spark.createDataFrame(rows, "cohort_id string, term string, feature_id string, b double, q_value double")
+    got = {r.feature_id: r for r in reports.volcano_table_abundance(df).collect()}
+    heights = [got[f].neg_log10_q for f in ("ERCC-1", "f2", "f3", "f4")]
+    assert heights[:3] == pytest.approx([3, 300, 0]) and heights[3] is None
+    assert [got[f].direction for f in ("ERCC-1", "f2", "f3", "f4")] == ["up", "down", None, None]
+    assert [got[f].spike_in for f in ("ERCC-1", "f2", "f3", "f4")] == [True, False, False, False]
+
+
 def test_nb_fit_and_contrast_fixture():
     y = np.array([[10, 20, 50, 70]])
     x = K.design_from_levels(np.array([1, 1, 2, 2]), 2)
