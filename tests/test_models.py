@@ -129,3 +129,10 @@ def test_variance_curve_matches_a_dense_fit(spark):
     smooth = {(r.cohort_id, r.mean_obs): r.smooth_var for r in LM.evaluate_curve(asked, curve).collect()}
     assert math.isclose(smooth["c", got["c"].vx[4]], got["c"].vf[4] ** 4) and math.isclose(smooth["c", 1e9], got["c"].vf[-1] ** 4)
     assert math.isclose(smooth["flat", 5.0], 1.5 ** 4) and smooth["none", 1.0] == 0
+
+
+def test_volcano_table_stacks_both_analyses(spark, data_root):
+    rows = Q.volcano_table(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert {r.analysis for r in rows} == {"count", "abundance"}
+    tested = [r for r in rows if r.analysis == "abundance" and r.neg_log10_q is not None]
+    assert tested and all((r.tier == "significant") == (r.neg_log10_q >= 1) for r in tested)
