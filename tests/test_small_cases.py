@@ -11,6 +11,7 @@ from foldwise.operators import nb_kernels as K
 from foldwise.operators import qc
 from foldwise.operators.normalization import median_of_ratios
 from foldwise.operators.quantiles import weighted_quantile
+from foldwise.sources import abundances
 
 
 def test_bh_with_tie_and_null(spark):
@@ -220,6 +221,15 @@ def test_bootstrap_ingest_keeps_copies_once_and_rejects_differing_rows(spark):
                    ("directory_without_sample", "q/S9", 0, "T1", 1.0)]
 
 
+def test_replicates_are_read_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(abundances, "TASK_ROWS", 10)
+    samples = spark.createDataFrame([("s", "d")], "sample_id string, path string")
+    rows = spark.createDataFrame([("d", i % 5, f"t{i // 5}", 1.0, 2.0) for i in range(200)],
+                                 "sample_dir string, bootstrap_id int, target_id string, est_counts double, tpm double")
+    clean = abundances.read_bootstraps(samples, rows).clean
+    assert clean.count() == 200 and clean.rdd.getNumPartitions() >= 20
+
+
 def test_count_ingest_reasons(spark):
     from foldwise.sources.counts import read_counts
 
