@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from foldwise.operators.abundance import gene_bootstraps
 from foldwise.operators.expression import nearest_genes
 from foldwise.plans import queries as Q
 from foldwise.plans.abundance_analysis import AbundanceAnalysis
@@ -179,3 +180,14 @@ def test_a_saved_analysis_answers_without_its_inputs(spark, data_root, tmp_path)
         assert np.allclose([r.b, r.se_b, r.p_value], [getattr(against_baseline[r.feature_id], c) for c in ("b", "se_b", "p_value")])
     with pytest.raises(ValueError, match="nothing"):
         b.contrast("hypoxia", "nothing")
+
+
+def test_replicates_of_genes_are_summed_once(spark):
+    boot = spark.createDataFrame([("all", "s", i, t, v) for i in (1, 2) for t, v in (("a", 2.0 * i), ("b", 3.0), ("c", 9.0))],
+                                 "cohort_id string, sample_id string, bootstrap_id int, feature_id string, value double")
+    rows = spark.createDataFrame([("all", "s", "a", 100.0), ("all", "s", "b", 300.0), ("all", "s", "c", 50.0)],
+                                 "cohort_id string, sample_id string, feature_id string, eff_length double")
+    genes = spark.createDataFrame([("a", "g"), ("b", "g"), ("c", None)], "feature_id string, gene_id string")
+    sums = gene_bootstraps(boot, rows, genes)
+    assert {(r.bootstrap_id, r.feature_id): r.value for r in sums.collect()} == pytest.approx({(1, "g"): 6.0, (2, "g"): 10.0})
+    assert all("gene_replicates" in f for f in sums.inputFiles())  # readers don't join and sum the replicates again
