@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from foldwise.operators.abundance import gene_bootstraps
+from foldwise.operators.abundance import gene_bootstraps, technical_variance
 from foldwise.operators.expression import nearest_genes
 from foldwise.plans import queries as Q
 from foldwise.plans.abundance_analysis import AbundanceAnalysis
@@ -191,3 +191,19 @@ def test_replicates_of_genes_are_summed_once(spark):
     sums = gene_bootstraps(boot, rows, genes)
     assert {(r.bootstrap_id, r.feature_id): r.value for r in sums.collect()} == pytest.approx({(1, "g"): 6.0, (2, "g"): 10.0})
     assert all("gene_replicates" in f for f in sums.inputFiles())  # readers don't join and sum the replicates again
+
+
+def test_replicates_combine_before_features_are_looked_up(spark, capsys):
+    boot = spark.createDataFrame([("all", "s", i, f, float(i)) for i in range(3) for f in "ab"],
+                                 "cohort_id string, sample_id string, bootstrap_id int, feature_id string, value double")
+    features = spark.createDataFrame([("all", "a")], "cohort_id string, feature_id string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more features than a broadcast takes
+    try:
+        found = technical_variance(boot, features)
+        found.explain()
+        rows = found.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [(r.feature_id, r.tech_var) for r in rows] == [("a", pytest.approx(np.var(np.log([0.5, 1.5, 2.5]), ddof=1)))]
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("LeftSemi") < plan.index("var_samp")
