@@ -127,11 +127,15 @@ def without_factor_effects(y: DataFrame, model: DataFrame, factor: str) -> DataF
     def dot(u, v):
         return F.aggregate(F.zip_with(u, v, lambda p, q: p * q), F.lit(0.0), lambda s, t: s + t)
 
-    design = model.withColumn("own", own).select("cohort_id", "h", F.transform("x", lambda row: F.zip_with(
-        row, "own", lambda v, mine: mine * (v - 1 / levels))).alias("effects"))
-    fitted = y.join(design, "cohort_id").withColumn("b", F.transform("h", lambda row: dot(row, F.col("y"))))
-    return fitted.select("cohort_id", "feature_id", "y", F.zip_with(
-        "y", F.transform("effects", lambda row: dot(row, F.col("b"))), lambda v, e: v - e).alias("adjusted"))
+    # A row per cohort: each term's least-squares weights and, for every sample, its share in the factor's effect.
+    shares = F.transform("own", lambda mine, k: F.transform("x", lambda row: mine * (F.get(row, k) - 1 / levels)))
+    design = model.withColumn("own", own).select("cohort_id", F.arrays_zip("h", shares.alias("shares")).alias("terms"))
+    # Each coefficient is worked out once for a feature and then shared out to the samples.
+    fitted = F.transform("terms", lambda t: F.struct(dot(t["h"], F.col("y")).alias("b"), t["shares"].alias("shares")))
+    effects = F.aggregate(fitted, F.transform("y", lambda _: F.lit(0.0)), lambda sums, t: F.zip_with(
+        sums, t["shares"], lambda s, share: s + share * t["b"]))
+    return y.join(F.broadcast(design), "cohort_id").select(
+        "cohort_id", "feature_id", "y", F.zip_with("y", effects, lambda v, e: v - e).alias("adjusted"))
 
 
 def _standardised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

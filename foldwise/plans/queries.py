@@ -629,7 +629,7 @@ def batch_adjusted_abundances(spark, data_dir):
     model = materialize(model_matrices(encode_design(members, a.samples, ["condition", "batch"])).filter("model = 'full'"), "batch_design")
     if not model.filter("NOT independent").isEmpty():
         raise ValueError("the samples can't tell differences between batches from those between conditions")
-    places = members.groupBy("cohort_id").agg(F.sort_array(F.collect_list(F.struct("sample_id", "idx"))).alias("e"))
+    places = F.broadcast(members.groupBy("cohort_id").agg(F.sort_array(F.collect_list(F.struct("sample_id", "idx"))).alias("e")))
     own = a.y.join(places, "cohort_id").select("cohort_id", "feature_id", F.transform("e.idx", lambda k: F.get("y", k)).alias("y"))
     adjusted = without_factor_effects(own, model, "batch").join(places, "cohort_id")
     return adjusted.select("feature_id", F.explode(F.arrays_zip(F.col("e.sample_id").alias("sample"), "y", "adjusted")).alias("z")).select(

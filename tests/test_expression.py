@@ -8,9 +8,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from foldwise.operators.abundance import gene_bootstraps, technical_variance
-from foldwise.operators.expression import nearest_genes
+from foldwise.operators.design import encode_design, model_matrices
+from foldwise.operators.expression import nearest_genes, without_factor_effects
 from foldwise.plans import queries as Q
 from foldwise.plans.abundance_analysis import AbundanceAnalysis
 from foldwise.plans.oracles import ORACLES
@@ -141,6 +143,28 @@ def test_batch_adjusted_abundances(spark, study):
     assert np.allclose([[got[s, f][1] for f in features] for s in samples], want) and np.allclose([[got[s, f][0] for f in features] for s in samples], y)
 
 
+def test_factor_effects_are_removed_where_the_features_are(spark):
+    samples = [("s1", "a", "x"), ("s2", "a", "y"), ("s3", "b", "x"), ("s4", "b", "y"), ("s5", "b", "z"), ("s6", "a", "z")]
+    sheet = spark.createDataFrame(samples, "sample_id string, condition string, batch string").withColumn("cohort_id", F.lit("all"))
+    model = model_matrices(encode_design(sheet, sheet, ["condition", "batch"])).filter("model = 'full'")
+    values = np.random.default_rng(3).normal(size=(5, 6))
+    values[1] = 2.0
+    ids = ["f1", "f2", None, "f3", "f3"]  # without an id, and twice
+    rows = spark.createDataFrame([("all", f, v.tolist()) for f, v in zip(ids, values)] + [(None, "f4", [1.0] * 6)],
+                                 "cohort_id string, feature_id string, y array<double>")
+    adjusted = without_factor_effects(rows, model, "batch")
+    plan = adjusted._jdf.queryExecution().optimizedPlan().toString()
+    # The cohort's one row goes to the features, however many there are.
+    assert plan.count("rightHint=(strategy=broadcast)") == 1
+    x = np.array([[c == "a", c == "b", b == "x", b == "y", b == "z"] for _s, c, b in samples], float)
+    effects = np.linalg.lstsq(x, values.T, rcond=None)[0][2:]
+    want = values - (x[:, 2:] @ (effects - effects.mean(axis=0))).T
+    got = sorted((str(r.feature_id), r.y, r.adjusted) for r in adjusted.collect())
+    expected = sorted((str(f), v.tolist(), w.tolist()) for f, v, w in zip(ids, values, want))
+    assert [g[:2] for g in got] == [e[:2] for e in expected] and np.allclose([g[2] for g in got], [e[2] for e in expected])
+    assert without_factor_effects(rows.limit(0), model, "batch").count() == 0
+
+
 def test_coexpressed_genes(spark, study):
     _samples, genes = _genes(study)
     genes = {g: y for g, y in genes.items() if np.ptp(y)}
