repeated_lines: normalise each line once, with lower() for ASCII text

Symptom: finding the lines that documents share took most of its CPU time for lower-casing.
Evidence: over 0.51 GB the two stages that hash lines took 130 of 159 JVM CPU seconds; translate() looks up every character, and the length filter was pushed below it, so it ran twice a line.
Fix: short lines are left out by their trimmed length before the letters are changed, and pure ASCII lines go through lower(); others keep translate(), as lower() would change more than A-Z.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 429 -> 341 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.45 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 2719 -> 1341 s, shuffle 10.32 -> 10.32 GB, spill 0.00 -> 0.00 GB, read 19.77 -> 14.52 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 280 -> 266 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.45 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -19,9 +19,25 @@ WORD_BITS = 32
 
 
 def line_key(line: Column) -> Column:
-    """The line without ASCII white space at its ends, A-Z lower-cased."""
+    """The line without ASCII white space at its ends, A-Z lower-cased.
+
+    ``lower`` does that for pure ASCII, several times faster than ``translate``, but would change other letters too.
+    """
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    return F.translate(F.btrim(line, F.lit(BLANKS)), upper, lower)
+    ascii_only = F.octet_length(line) == F.length(line)
+    return F.btrim(F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, upper, lower)), F.lit(BLANKS))
+
+
+def hashed_lines(docs: DataFrame, id: str, text: str, min_chars: int) -> DataFrame:
+    """``h1, h2, doc, position`` for every line whose key has at least ``min_chars`` characters."""
+    # Case doesn't change a line's length, so short lines go before their letters are looked at.
+    return (
+        docs.filter(F.col(id).isNotNull() & (F.length(text) >= min_chars))
+        .select(F.col(id).alias("doc"), F.posexplode(F.split(text, "\n", -1)).alias("position", "line"))
+        .filter((F.length("line") >= min_chars) & (F.length(F.btrim("line", F.lit(BLANKS))) >= min_chars))
+        .select("doc", "position", line_key(F.col("line")).alias("line"))
+        .select(F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"), "doc", "position")
+    )
 
 
 def repeated_line_bitmaps(docs: DataFrame, id: str = "doc_id", text: str = "text", min_chars: int = 40,
@@ -32,14 +48,7 @@ def repeated_line_bitmaps(docs: DataFrame, id: str = "doc_id", text: str = "text
     in the largest document holding it. Bit ``p % 32`` of word ``p / 32`` stands for the line at
     position ``p`` (from 0); words without a bit are left out. Rows with a null id are ignored.
     """
-    lines = (
-        docs.filter(F.col(id).isNotNull() & (F.length(text) >= min_chars))
-        .select(F.col(id).alias("doc"), F.posexplode(F.split(text, "\n", -1)).alias("position", "line"))
-        .filter(F.length("line") >= min_chars)
-        .select("doc", "position", line_key(F.col("line")).alias("line"))
-        .filter(F.length("line") >= min_chars)
-        .select(F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"), "doc", "position")
-    )
+    lines = hashed_lines(docs, id, text, min_chars)
     # The range covers the document as well, so one document's copies of a line stay together.
     ranges = lines.repartitionByRange("h1", "h2", "doc").sortWithinPartitions("h1", "h2", "doc", "position")
     lines = materialize(ranges.withColumn("part", F.spark_partition_id()), "lines")
