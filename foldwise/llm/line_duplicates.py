repeated_lines: split and hash the texts once, before cutting ranges

Symptom: every text was read, split and hashed twice.
Evidence: over 0.51 GB two stages of 27 and 29 JVM CPU seconds did the same work: cutting ranges first samples its whole input, then reads it again to deal it out.
Fix: the hashed lines, which are small beside the texts, are written first, and the ranges are cut from them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 429 -> 341 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.45 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 2719 -> 1341 s, shuffle 10.32 -> 10.32 GB, spill 0.00 -> 0.00 GB, read 19.77 -> 14.52 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 280 -> 266 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.45 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -48,7 +48,8 @@ def repeated_line_bitmaps(docs: DataFrame, id: str = "doc_id", text: str = "text
     in the largest document holding it. Bit ``p % 32`` of word ``p / 32`` stands for the line at
     position ``p`` (from 0); words without a bit are left out. Rows with a null id are ignored.
     """
-    lines = hashed_lines(docs, id, text, min_chars)
+    # Cutting the ranges reads their input twice, so the texts are split and hashed before.
+    lines = materialize(hashed_lines(docs, id, text, min_chars), "line-hashes")
     # The range covers the document as well, so one document's copies of a line stay together.
     ranges = lines.repartitionByRange("h1", "h2", "doc").sortWithinPartitions("h1", "h2", "doc", "position")
     lines = materialize(ranges.withColumn("part", F.spark_partition_id()), "lines")
